@@ -59,7 +59,10 @@ def violations(df: DataFrame, spec: TableSpec, byte_limits: dict | None = None)
     if byte_limits:
         limits.update(byte_limits)
     checks = []
+    present = set(df.columns)
     for c in spec.columns:
+        if c.name not in present:
+            continue
         if c.required:
             checks.append((c.name, "not_null", F.col(c.name).isNull()))
         if limits.get(c.name) is not None:

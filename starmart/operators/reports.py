@@ -63,17 +63,33 @@ def count_then_join(
 
 
 def top_per_group(
-    df: DataFrame, group: Sequence[str], value: str, label: str, n: int, rank_name: str = "rank"
+    df: DataFrame,
+    group: Sequence[str],
+    value: str,
+    label: str,
+    n: int,
+    rank_name: str = "rank",
+    spread: int = 64,
 ) -> DataFrame:
     """Top ``n`` rows per group by ``value`` desc, ties by ``label`` ascending NULL last.
 
-    Used on already-aggregated rows (one per group and label), so each window partition holds the
-    labels of one group, not raw events.
+    Two window passes so no group is ranked in one task whole: rows are first ranked within
+    (group, hash(label) % spread) slices and only each slice's top ``n`` survive; the final rank
+    then sees at most ``spread * n`` rows per group.  Labels must be unique within a group (the
+    input is one row per group and label), which makes the order total and the result exact.
     """
     from pyspark.sql import Window
 
-    w = Window.partitionBy(*group).orderBy(F.col(value).desc(), F.col(label).asc_nulls_last())
-    return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)
+    order = [F.col(value).desc(), F.col(label).asc_nulls_last()]
+    salted = df.withColumn("__slice", F.pmod(F.hash(F.col(label)), F.lit(spread)))
+    w1 = Window.partitionBy(*group, "__slice").orderBy(*order)
+    kept = salted.withColumn("__r", F.row_number().over(w1)).where(F.col("__r") <= n)
+    w2 = Window.partitionBy(*group).orderBy(*order)
+    ranked = kept.withColumn(rank_name, F.row_number().over(w2)).where(F.col(rank_name) <= n)
+    return ranked.drop("__slice", "__r")
+
+
+ROLLUP_LEVELS = {0: 0, 1: 1, 3: 2, 7: 3}
 
 
 def grouping_sets_counts(

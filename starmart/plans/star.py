@@ -293,3 +293,119 @@ def table_counts_job(spark, source_dir):
             "time": build_time(plays),
         }
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Star joins, slices and rollups
+# ---------------------------------------------------------------------------------------------
+
+_FACT_KEYS = ("songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id")
+
+
+def plays_join_songs(songplays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Each play with title, year and duration of every songs row of its song_id."""
+    dim = songs.select(F.col("song_id").alias("__sid"), "title", "year", "duration")
+    joined = songplays.join(dim, songplays.song_id == dim.__sid)
+    return joined.select(*_FACT_KEYS, "title", "year", "duration")
+
+
+def plays_join_time(songplays: DataFrame, time: DataFrame) -> DataFrame:
+    """Each play with a start_time and the calendar fields of that second."""
+    dim = time.select(F.col("start_time").alias("__st"), "hour", "day", "week", "month", "year",
+                      "weekday")
+    joined = songplays.join(dim, songplays.start_time == dim.__st)
+    return joined.select(*_FACT_KEYS, "hour", "day", "week", "month", "year", "weekday")
+
+
+def plays_join_artists(songplays: DataFrame, artists: DataFrame) -> DataFrame:
+    """Each play with every artists row of its artist_id (several names multiply a play)."""
+    dim = artists.select(F.col("artist_id").alias("__aid"), "name", "location", "latitude",
+                         "longitude")
+    joined = songplays.join(dim, songplays.artist_id == dim.__aid)
+    return joined.select("songplay_id", "start_time", "user_id", "song_id", "artist_id", "name",
+                         "location", "latitude", "longitude")
+
+
+def slice_dice(star: DataFrame, slice_on: dict, dice_on: dict) -> DataFrame:
+    """Keep rows equal to every ``slice_on`` value and inside every ``dice_on`` value set."""
+    cond = F.lit(True)
+    for col, value in slice_on.items():
+        cond = cond & (F.col(col) == F.lit(value))
+    for col, values in dice_on.items():
+        cond = cond & F.col(col).isin(list(values))
+    return star.where(F.coalesce(cond, F.lit(False)))
+
+
+def slice_dice_plays(plays_time: DataFrame, level: str = "paid", months=(3, 4),
+                     weekdays=(0, 6)) -> DataFrame:
+    """Paid plays in March or April on weekends (parameters change the slice and the dice)."""
+    cut = slice_dice(plays_time, {"level": level}, {"month": months, "weekday": weekdays})
+    return cut.select("songplay_id", "start_time", "user_id", "song_id", "artist_id", "month",
+                      "weekday")
+
+
+def rollup_plays(plays_time: DataFrame) -> DataFrame:
+    """Plays and listeners over year > month > level with subtotals and a grand total."""
+    from starmart.operators.reports import ROLLUP_LEVELS
+
+    rolled = plays_time.rollup("year", "month", "level").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct("user_id").alias("listeners"),
+        F.grouping_id().alias("__gid"),
+    )
+    level = F.lit(None).cast("int")
+    for gid, lvl in ROLLUP_LEVELS.items():
+        level = F.when(F.col("__gid") == gid, F.lit(lvl)).otherwise(level)
+    return rolled.select("year", "month", "level", level.alias("grouping_level"), "plays",
+                         "listeners")
+
+
+def cube_plays(plays_time: DataFrame) -> DataFrame:
+    """Plays over every combination of weekday and level, with all subtotals."""
+    return plays_time.cube("weekday", "level").agg(
+        F.grouping_id().cast("int").alias("grouping_set"), F.count(F.lit(1)).alias("plays")
+    ).select("weekday", "level", "grouping_set", "plays")
+
+
+def _plays_time(spark, source_dir):
+    s = StarInputs(spark, source_dir)
+    plays = s.songplays()
+    return plays_join_time(plays, build_time(plays))
+
+
+def plays_join_songs_job(spark, source_dir):
+    s = StarInputs(spark, source_dir)
+    return plays_join_songs(s.songplays(), build_songs(s.songs(), with_id=False))
+
+
+def plays_join_time_job(spark, source_dir):
+    return _plays_time(spark, source_dir)
+
+
+def plays_join_artists_job(spark, source_dir):
+    s = StarInputs(spark, source_dir)
+    return plays_join_artists(s.songplays(), build_artists(s.songs(), with_id=False))
+
+
+def slice_dice_plays_job(spark, source_dir):
+    return slice_dice_plays(_plays_time(spark, source_dir))
+
+
+def _plays_time_unnumbered(spark, source_dir):
+    s = StarInputs(spark, source_dir)
+    plays = s.plays().withColumn("songplay_id", F.lit(None).cast("bigint"))
+    return plays_join_time(plays, build_time(plays))
+
+
+def rollup_plays_job(spark, source_dir):
+    return rollup_plays(_plays_time_unnumbered(spark, source_dir))
+
+
+def cube_plays_job(spark, source_dir):
+    return cube_plays(_plays_time_unnumbered(spark, source_dir))
+
+
+def plays_by_hour_weekday_job(spark, source_dir):
+    from starmart.plans.activity import plays_by_hour_weekday
+
+    return plays_by_hour_weekday(_plays_time_unnumbered(spark, source_dir))
