@@ -54,8 +54,8 @@ def canonicalize(df: DataFrame, key: str, value: str) -> DataFrame:
     between unbounded preceding and unbounded following)``, computed as an aggregate joined back
     so that a hot key is reduced map-side.  NULL keys form their own group.
     """
-    smallest = df.groupBy(key).agg(F.min(value).alias("__canon"))
-    joined = df.join(smallest, df[key].eqNullSafe(smallest[key]), "left")
+    smallest = df.groupBy(F.col(key).alias("__key")).agg(F.min(value).alias("__canon"))
+    joined = df.join(smallest, F.col(key).eqNullSafe(F.col("__key")), "left")
     return joined.select(
-        *[F.col("__canon").alias(value) if c == value else df[c] for c in df.columns]
+        *[F.col("__canon").alias(value) if c == value else F.col(c) for c in df.columns]
     )

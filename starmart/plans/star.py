@@ -321,7 +321,8 @@ def plays_join_artists(songplays: DataFrame, artists: DataFrame) -> DataFrame:
     """Each play with every artists row of its artist_id (several names multiply a play)."""
     dim = artists.select(F.col("artist_id").alias("__aid"), "name", "location", "latitude",
                          "longitude")
-    joined = songplays.join(dim, songplays.artist_id == dim.__aid)
+    fact = songplays.select("songplay_id", "start_time", "user_id", "song_id", "artist_id")
+    joined = fact.join(dim, fact.artist_id == dim.__aid)
     return joined.select("songplay_id", "start_time", "user_id", "song_id", "artist_id", "name",
                          "location", "latitude", "longitude")
 
