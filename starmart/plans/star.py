@@ -410,3 +410,43 @@ def plays_by_hour_weekday_job(spark, source_dir):
     from starmart.plans.activity import plays_by_hour_weekday
 
     return plays_by_hour_weekday(_plays_time_unnumbered(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Staging loads as jobs
+# ---------------------------------------------------------------------------------------------
+
+# Catalog folders loaded by the partial song load unless others are given.
+DEFAULT_SONG_PREFIXES = ("song-data/A/B/", "song-data/B/B/")
+
+
+def stage_event_logs_job(spark, source_dir):
+    return StarInputs(spark, source_dir).events()
+
+
+def event_log_rejects_job(spark, source_dir):
+    from starmart.sources.event_log import event_rejects
+
+    s = StarInputs(spark, source_dir)
+    return event_rejects(s.log(), s.paths)
+
+
+def stage_song_files_job(spark, source_dir):
+    return StarInputs(spark, source_dir).songs()
+
+
+def song_file_rejects_job(spark, source_dir):
+    from starmart.sources.song_files import song_rejects
+
+    return song_rejects(inputs.song_files(spark, source_dir))
+
+
+def stage_song_subfolders(spark, source_dir, prefixes=DEFAULT_SONG_PREFIXES):
+    """Stage only the catalog files under the given folder prefixes."""
+    from starmart.sources.song_files import select_prefixes
+
+    return stage_songs(select_prefixes(inputs.song_files(spark, source_dir), prefixes))
+
+
+def stage_song_subfolders_job(spark, source_dir):
+    return stage_song_subfolders(spark, source_dir)
