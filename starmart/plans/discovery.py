@@ -63,7 +63,7 @@ def song_recommendations(songplays: DataFrame, n: int = 10, rank: int = 16, max_
     counts = plays.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
     songs = with_dense_index(counts.select("song_id").distinct(), ["song_id"], "song_ix")
     songs = songs.select(F.col("song_ix").cast("int").alias("song_ix"), "song_id")
-    ratings = counts.join(songs, "song_id").select("user_id", "song_ix", "plays")
+    ratings = counts.join(songs, "song_id").select("user_id", "song_ix", "plays").checkpoint()
     model = ALS(userCol="user_id", itemCol="song_ix", ratingCol="plays", implicitPrefs=True,
                 rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed,
                 coldStartStrategy="drop").fit(ratings)
@@ -137,7 +137,8 @@ def churn_model(events: DataFrame, seed: int = 11):
     train_cut = cutoffs.where(F.col("cutoff") <= F.date_sub(last_day, HORIZON_DAYS))
     feature_cols = ["events", "sessions", "active_days", "paid"] + [f"n_{p}" for p in FEATURE_PAGES]
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
-    train = assembler.transform(churn_features(events, train_cut))
+    # Cut the lineage once: the optimiser reads the training set many times.
+    train = assembler.transform(churn_features(events, train_cut)).checkpoint()
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
                             standardization=True)
     model = lr.fit(train)
@@ -176,6 +177,7 @@ def user_taste_clusters(songplays: DataFrame, k: int = 6, seed: int = 5) -> Data
     vectors = shares.groupBy("user_id", "plays").agg(
         F.collect_list("ix").alias("ix"), F.collect_list("share").alias("sh")
     ).select("user_id", "plays", _share_vector(F.lit(size), "ix", "sh").alias("features"))
+    vectors = vectors.checkpoint()
     n_users = vectors.count()
     model = KMeans(k=max(1, min(k, n_users)), seed=seed, featuresCol="features").fit(vectors)
     return model.transform(vectors).select(
