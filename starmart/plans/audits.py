@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starmart.operators.quality import duplicate_keys, violations
 from starmart.plans import inputs
@@ -98,7 +99,7 @@ def unmatched_play_events(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfc(texts: pd.Series) -> pd.Series:
     """Unicode NFC form (Spark SQL has no built-in normaliser); applied to distinct pairs only."""
     return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t))
