@@ -101,6 +101,7 @@ def fence(df):
     expressions, so a filter on a parse status would re-run the whole parse inside the filter
     (before any repartition, and once per reference).  A filter on the output of a ``Generate``
     stays above it, so wrapping each row in a one-element array and inlining it keeps the
-    expensive columns computed exactly once per row.
+    expensive columns computed exactly once per row.  The outer form is used because the optimiser
+    infers a non-empty-array filter below an inner generator, which would inline the row again.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return df.select(F.inline_outer(F.array(F.struct(*[F.col(c) for c in df.columns]))))
