@@ -33,19 +33,28 @@ def _present(raw: Column) -> Column:
     return raw.isNotNull() & (raw != F.lit(""))
 
 
-def to_integer(raw: Column, sql_type: str) -> tuple[Column, Column]:
+def numeric_text(raw: Column, sql_type: str) -> Column:
+    """The number a JSON text holds, parsed once per value (the type conversion reads it twice)."""
+    if sql_type in INTEGER_RANGES:
+        return raw.try_cast(_WHOLE_CHECK_TYPE)
+    if sql_type == "double":
+        return raw.try_cast("double")
+    return raw
+
+
+def to_integer(raw: Column, sql_type: str, num: Column | None = None) -> tuple[Column, Column]:
     """Convert JSON text to ``int`` or ``bigint``; fractions and out-of-range values are bad."""
     lo, hi = INTEGER_RANGES[sql_type]
-    num = raw.try_cast(_WHOLE_CHECK_TYPE)
+    num = raw.try_cast(_WHOLE_CHECK_TYPE) if num is None else num
     converts = num.isNotNull() & (num == F.floor(num)) & (num >= F.lit(lo)) & (num <= F.lit(hi))
     ok = ~_present(raw) | converts
     value = F.when(_present(raw) & converts, num.cast(sql_type))
     return value, ok
 
 
-def to_double(raw: Column) -> tuple[Column, Column]:
+def to_double(raw: Column, num: Column | None = None) -> tuple[Column, Column]:
     """Convert JSON text to ``double``; a non-numeric string is bad."""
-    num = raw.try_cast("double")
+    num = raw.try_cast("double") if num is None else num
     ok = ~_present(raw) | num.isNotNull()
     value = F.when(_present(raw), num)
     return value, ok
@@ -56,12 +65,12 @@ def to_string(raw: Column) -> tuple[Column, Column]:
     return raw, F.lit(True)
 
 
-def convert(raw: Column, sql_type: str) -> tuple[Column, Column]:
-    """Dispatch on the declared column type."""
+def convert(raw: Column, sql_type: str, num: Column | None = None) -> tuple[Column, Column]:
+    """Dispatch on the declared column type; ``num`` is the already parsed ``numeric_text``."""
     if sql_type in INTEGER_RANGES:
-        return to_integer(raw, sql_type)
+        return to_integer(raw, sql_type, num)
     if sql_type == "double":
-        return to_double(raw)
+        return to_double(raw, num)
     if sql_type == "string":
         return to_string(raw)
     raise ValueError(f"unsupported column type {sql_type!r}")

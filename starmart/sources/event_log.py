@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.convert import convert, fence, is_blank, is_single_json_object, over_byte_limit
+from starmart.functions.convert import convert, fence, numeric_text, is_blank, is_single_json_object, over_byte_limit
 from starmart.operators.keys import with_dense_index
 from starmart.spec import STAGING_EVENTS, TableSpec
 
@@ -82,18 +82,36 @@ def parse_log_lines(
         *[F.try_variant_get(F.col("__v"), path, "string").alias(f"__raw{i}")
           for i, path in enumerate(json_paths)],
     )
-    # Step 2: convert each text once; keep per-line flags.
-    values, oks, longs = [], [], []
+    # Step 2: parse each numeric text once.
+    numeric = [i for i, c in enumerate(targets) if c.type != "string"]
+    raw = raw.select(
+        "*", *[numeric_text(F.col(f"__raw{i}"), targets[i].type).alias(f"__num{i}") for i in numeric]
+    )
+    # Step 3: per-value flags, each computed once.
+    flagged = raw.select(
+        *SOURCE_COLUMNS, "__blank", "__object",
+        *[F.col(f"__raw{i}") for i in range(len(targets))],
+        *[F.col(f"__num{i}") for i in numeric],
+        *[convert(F.col(f"__raw{i}"), c.type, F.col(f"__num{i}") if i in numeric else None)[1]
+          .alias(f"__ok{i}") for i, c in enumerate(targets) if c.type != "string"],
+        *[over_byte_limit(F.col(f"__raw{i}"), c.max_bytes).alias(f"__long{i}")
+          for i, c in enumerate(targets) if c.max_bytes is not None],
+    )
+    # Step 4: typed values and line-level flags.
+    values = []
     for i, col_spec in enumerate(targets):
-        value, ok = convert(F.col(f"__raw{i}"), col_spec.type)
-        values.append(value.alias(col_spec.name))
-        oks.append(ok)
-        longs.append(over_byte_limit(F.col(f"__raw{i}"), col_spec.max_bytes))
-    typed = raw.select(
+        if col_spec.type == "string":
+            values.append(F.col(f"__raw{i}").alias(col_spec.name))
+        else:
+            values.append(F.when(F.col(f"__ok{i}"), F.col(f"__num{i}").cast(col_spec.type))
+                          .alias(col_spec.name))
+    oks = [F.col(f"__ok{i}") for i, c in enumerate(targets) if c.type != "string"]
+    longs = [F.col(f"__long{i}") for i, c in enumerate(targets) if c.max_bytes is not None]
+    typed = flagged.select(
         *SOURCE_COLUMNS, "__blank", "__object",
         _all(oks).alias("__convertible"), (~_any(longs)).alias("fits"), *values,
     )
-    # Step 3: one status per line, first rule that applies.
+    # Step 5: one status per line, first rule that applies.
     status = (
         F.when(F.col("__blank"), F.lit(BLANK))
         .when(~F.col("__object"), F.lit(MALFORMED))
