@@ -43,7 +43,9 @@ def with_dense_index(
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = num_partitions or shuffle_partitions(spark)
+    # As many ranges as the input has splits (which grow with the data), at least the session's
+    # shuffle partition count, so each range stays a split-sized unit of work.
+    n = num_partitions or max(shuffle_partitions(spark), df.rdd.getNumPartitions())
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     columns = df.columns
     tagged = (
