@@ -32,7 +32,7 @@ def artist_transitions(songplays: DataFrame) -> DataFrame:
         F.col("user_id").isNotNull() & F.col("session_id").isNotNull()
         & F.col("start_time").isNotNull() & F.col("artist_id").isNotNull()
     ).select("user_id", "session_id", "start_time", "songplay_id", "song_id", "artist_id")
-    prev = with_previous(rows, ["user_id", "session_id"], F.date_trunc("hour", "start_time"),
+    prev = with_previous(rows, ["user_id", "session_id"], F.to_date("start_time"),
                          ["start_time", "songplay_id", "song_id", "artist_id"], ["artist_id"])
     moves = prev.where(F.col("prev_artist_id").isNotNull()
                        & (F.col("prev_artist_id") != F.col("artist_id")))

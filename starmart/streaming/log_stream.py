@@ -85,7 +85,8 @@ class LogBatchWriter:
         if self.hourly:
             plays = written.where(F.coalesce(F.col("page") == "play", F.lit(False))
                                   & F.col("ts").isNotNull())
-            hour = F.date_trunc("hour", epoch_ms_to_timestamp("ts"))
+            # Floor to the UTC hour in epoch arithmetic (date_trunc would return a zoned value).
+            hour = epoch_ms_to_timestamp(F.floor(F.col("ts") / F.lit(3_600_000)) * F.lit(3_600_000))
             self._write(plays.groupBy(hour.alias("window_start"), "userId").agg(
                 F.count(F.lit(1)).alias("plays")), "hourly", batch_id)
         if self.sessions:
