@@ -263,8 +263,15 @@ def top_songs_job(spark, source_dir):
 
 def top_hours_job(spark, source_dir):
     s = StarInputs(spark, source_dir)
-    plays = s.plays()
-    return top_hours(plays, build_time(plays))
+    # The time dimension is the distinct play seconds of this same fact: derive both sides from
+    # one per-second aggregate so the log is parsed once.
+    per_second = s.plays().groupBy("start_time").agg(F.count(F.lit(1)).alias("__n"))
+    time = build_time(per_second.select("start_time"))
+    dim = time.select(F.col("start_time").alias("__st"), "hour")
+    counts = per_second.join(dim, per_second.start_time == dim.__st).groupBy(
+        F.col("hour").cast("int").alias("hour_of_day")).agg(
+        F.sum("__n").cast("bigint").alias("play_count"))
+    return top_n(counts, "play_count", "hour_of_day", 5)
 
 
 def top_artists_job(spark, source_dir):
@@ -392,10 +399,20 @@ def slice_dice_plays_job(spark, source_dir):
     return slice_dice_plays(_plays_time(spark, source_dir))
 
 
+def with_calendar(plays: DataFrame) -> DataFrame:
+    """Fact rows with a start_time and the calendar fields of that second.
+
+    Equal to ``plays_join_time(plays, build_time(plays))``: the time dimension is a pure function
+    of start_time built from this same fact, so attaching its fields is a projection and the fact
+    is read once instead of twice.
+    """
+    fields = calendar_fields("start_time")
+    return plays.where(F.col("start_time").isNotNull()).select(
+        *plays.columns, *[v.alias(k) for k, v in fields.items()])
+
+
 def _plays_time_unnumbered(spark, source_dir):
-    s = StarInputs(spark, source_dir)
-    plays = s.plays().withColumn("songplay_id", F.lit(None).cast("bigint"))
-    return plays_join_time(plays, build_time(plays))
+    return with_calendar(StarInputs(spark, source_dir).plays())
 
 
 def rollup_plays_job(spark, source_dir):
