@@ -27,7 +27,7 @@ from starmart.sources.event_log import LOAD_ORDER, parse_log_lines
 from starmart.sources.song_files import parse_song_bodies
 from starmart.sources.warehouse import Warehouse
 from starmart.spec import (
-    ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TABLE_ORDER, TIME, USERS,
+    ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, TABLE_ORDER, TIME, USERS,
 )
 
 Hook = Callable[[str], None]
@@ -134,12 +134,19 @@ def restart_star_refresh(spark: SparkSession, source_dir: str, stop_before: str
     return star_counts(refresh_star(spark, source_dir, database))
 
 
+def reset_schema(wh: Warehouse, specs=STAR_TABLES) -> None:
+    """Drop the seven tables, then create them empty with their declared column types."""
+    for spec in specs:
+        wh.drop(spec.name)
+    for spec in specs:
+        wh.create(spec.name, spec.ddl)
+
+
 def append_etl_run(spark: SparkSession, source_dir: str, wh: Warehouse) -> None:
     """One run of the append-only job: every table receives rows, nothing is replaced."""
     paths = inputs.json_paths(spark, source_dir)
-    first_id = 0
-    if wh.exists("staging_events_table"):
-        first_id = (wh.table("staging_events_table").agg(F.max("event_id")).first()[0] or -1) + 1
+    top = wh.table("staging_events_table").agg(F.max("event_id")).first()[0]
+    first_id = 0 if top is None else top + 1
     parsed = parse_log_lines(inputs.listen_log(spark, source_dir), paths)
     staged = parsed.where(F.col("load_status") == "staged").select(*LOAD_ORDER,
                                                                    *STAGING_EVENTS.names[1:])
@@ -152,15 +159,13 @@ def append_etl_run(spark: SparkSession, source_dir: str, wh: Warehouse) -> None:
     all_songs = wh.table("staging_songs_table")
     plays = build_songplays(all_events, all_songs)
     wh.append("songplays", plays)
-    user_base = 0
-    if wh.exists("users"):
-        user_base = (wh.table("users").agg(F.max("id")).first()[0] or -1) + 1
+    top = wh.table("users").agg(F.max("id")).first()[0]
+    user_base = 0 if top is None else top + 1
     users = build_users(all_events).withColumn("id", F.col("id") + F.lit(user_base))
     wh.append("users", users)
     for name, builder in (("songs", build_songs), ("artists", build_artists)):
-        base = 0
-        if wh.exists(name):
-            base = (wh.table(name).agg(F.max("id")).first()[0] or -1) + 1
+        top = wh.table(name).agg(F.max("id")).first()[0]
+        base = 0 if top is None else top + 1
         dim = builder(all_songs).withColumn("id", F.col("id") + F.lit(base))
         wh.append(name, dim)
     wh.append("time", build_time(wh.table("songplays")))
@@ -169,8 +174,7 @@ def append_etl_run(spark: SparkSession, source_dir: str, wh: Warehouse) -> None:
 def append_etl_twice(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """From empty tables, run the append-only job twice; the row counts show the multiplication."""
     wh = Warehouse(spark, database or f"music_append_{uuid.uuid4().hex[:8]}")
-    for name in TABLE_ORDER:
-        wh.drop(name)
+    reset_schema(wh)
     append_etl_run(spark, source_dir, wh)
     append_etl_run(spark, source_dir, wh)
     return star_counts(wh)

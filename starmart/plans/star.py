@@ -245,7 +245,9 @@ def build_time_job(spark, source_dir):
 
 
 def build_users_dedup_job(spark, source_dir):
-    return build_users_dedup(StarInputs(spark, source_dir).events_unnumbered())
+    # Sorted on the user id as the dimension is laid out (a range-partitioned sort).
+    return build_users_dedup(StarInputs(spark, source_dir).events_unnumbered()).orderBy(
+        F.col("user_id").asc_nulls_last(), "id")
 
 
 def build_songs_dedup_job(spark, source_dir):
@@ -253,7 +255,8 @@ def build_songs_dedup_job(spark, source_dir):
 
 
 def build_artists_dedup_job(spark, source_dir):
-    return build_artists_dedup(StarInputs(spark, source_dir).songs())
+    return build_artists_dedup(StarInputs(spark, source_dir).songs()).orderBy(
+        F.col("artist_id").asc_nulls_last(), F.col("name").asc_nulls_last(), "id")
 
 
 def top_songs_job(spark, source_dir):

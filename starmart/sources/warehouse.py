@@ -84,6 +84,14 @@ class Warehouse:
             )
         return self.table(name)
 
+    def create(self, name: str, ddl: str) -> DataFrame:
+        """Create an empty typed table (``ddl`` is a column list); fails if it exists."""
+        location = self._new_location(name)
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(name)} ({ddl}) USING parquet LOCATION '{location}'"
+        )
+        return self.table(name)
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append rows by position to an existing table, or create it."""
         if not self.exists(name):
