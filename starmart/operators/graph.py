@@ -2,13 +2,13 @@
 
 Each iteration is one join of the rank vector with the normalised edge list and one aggregation
 by destination; the dangling mass is a scalar subquery.  Ranks are checkpointed every iteration
-(cutting the lineage in the shared checkpoint folder), and the L1 change is gathered by an
-``observe`` metric during that same checkpoint job, so an iteration costs one job.
+(cutting the lineage in the shared checkpoint folder), and the L1 change is summed over the
+checkpointed rank table, a node-sized read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_dir
@@ -49,9 +49,10 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
             .alias("rank"),
             "old",
         )
-        obs = Observation()
-        new = new.observe(obs, F.sum(F.abs(F.col("rank") - F.col("old"))).alias("l1"))
-        ranks = new.select("node", "has_out", "rank").checkpoint()
-        if obs.get["l1"] < tol:
+        ranks = new.checkpoint()
+        # The change is summed over the checkpointed (node-sized) table, not the whole lineage.
+        l1 = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        ranks = ranks.select("node", "has_out", "rank")
+        if l1 < tol:
             break
     return ranks.select("node", "rank")
