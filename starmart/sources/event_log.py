@@ -128,15 +128,17 @@ def parse_log_lines(
     ))
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
+def spread_for_parsing(df: DataFrame, keys: Sequence[str] = ("file_path", "line_no")) -> DataFrame:
     """Spread a scan with fewer splits than task slots before CPU-heavy parsing.
 
     Large inputs arrive in many splits and are parsed where they are read; a scan of a few large
     row groups would otherwise parse on a few cores.  The check reads only the planned split count.
+    Hash partitioning on the row's identity (rather than round-robin, which sorts every partition
+    first to be repeatable) spreads rows evenly and deterministically.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        return df.repartition(slots, *keys)
     return df
 
 

@@ -35,27 +35,31 @@ def _entries_named(entries: Column, name: str) -> Column:
 
 def parse_song_bodies(files: DataFrame, spec: TableSpec = STAGING_SONGS) -> DataFrame:
     """Classify every catalog file and convert its values (see module docstring)."""
-    files = spread_for_parsing(files)
-    parsed = files.select("file_path", "body", F.try_parse_json("body").alias("__v"))
+    files = spread_for_parsing(files, keys=("file_path",))
+    parsed = files.select(
+        "file_path", "body", F.try_parse_json("body").alias("__v"),
+        # Keys that are not all lower case (or are escaped) need the case-insensitive lookup;
+        # every other file is read with exact lookups, which are cheaper.
+        F.col("body").rlike(r'"[^"]*\p{Lu}[^"]*"\s*:|\\u').alias("__mixed"),
+    )
     entries = parsed.select(
-        "file_path",
+        "file_path", "__v", "__mixed",
         is_single_json_object(F.col("body"), F.col("__v")).alias("__object"),
-        F.try_variant_get(F.col("__v"), "$", "map<string,string>").alias("__m"),
+        F.when(F.col("__mixed"), F.try_variant_get(F.col("__v"), "$", "map<string,string>"))
+        .alias("__m"),
     )
+
+    def lookup(name: str) -> Column:
+        exact = F.try_variant_get(F.col("__v"), f"$['{name}']", "string")
+        folded = F.try_element_at(F.map_values(_entries_named(F.col("__m"), name)), F.lit(1))
+        return F.when(F.col("__mixed"), folded).otherwise(exact)
+
     # Step 1: pick each column's text once (first key equal to the name ignoring case).
-    song_id_entries = _entries_named(F.col("__m"), "song_id")
     raw = entries.select(
         "file_path",
         "__object",
-        F.coalesce(
-            F.exists(F.map_values(song_id_entries), lambda x: x.isNotNull()), F.lit(False)
-        ).alias("__has_song_id"),
-        *[
-            F.try_element_at(
-                F.map_values(_entries_named(F.col("__m"), c.name)), F.lit(1)
-            ).alias(f"__raw{i}")
-            for i, c in enumerate(spec.columns)
-        ],
+        lookup("song_id").isNotNull().alias("__has_song_id"),
+        *[lookup(c.name).alias(f"__raw{i}") for i, c in enumerate(spec.columns)],
     )
     # Step 2: convert each text once.
     values, oks, longs = [], [], []
