@@ -68,7 +68,9 @@ class Warehouse:
             data = data.repartitionByRange(*range_sort).sortWithinPartitions(*range_sort)
         writer = data.write.format("parquet").option("path", location)
         if bucket_by:
-            n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            # One bucket per input split at least, so buckets stay split-sized as data grows.
+            n = buckets or max(int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+                               df.rdd.getNumPartitions())
             data = data.repartition(n, bucket_by)
             writer = data.write.format("parquet").option("path", location).bucketBy(n, bucket_by)
             if sort_by:
