@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from starmart.plans.star_sql import PARSED_LOG_SQL, with_star
+from starmart.plans.star_sql import PARSED_LOG_SQL, PARSED_SONGS_SQL, SONGPLAYS_BODY, with_star
+from starmart.spec import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
 
 _PLAY_PAIRS = """
 SELECT artist, song, count(*) AS events FROM staged_events
@@ -72,3 +73,57 @@ SELECT file_path, max(landed_at) AS landed_at, count(*) AS lines,
        make_timestamp(max(CASE WHEN load_status = 'staged' THEN ts END) * 1000) AS max_ts
 FROM ({PARSED_LOG_SQL}) p GROUP BY file_path
 """
+
+
+def _violation_rows(table: str, source: str, checks: list[tuple[str, str, str]]) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, '{rule}' AS rule, "
+        f"count(*) FILTER (WHERE {cond}) AS violations FROM {source}"
+        for col, rule, cond in checks
+    ]
+    return " UNION ALL ".join(parts)
+
+
+def _limit_checks(spec, limits=None):
+    limits = limits or {}
+    out = []
+    for c in spec.columns:
+        if c.type == "string":
+            n = limits.get(c.name, c.max_bytes)
+            if n is not None:
+                out.append((c.name, "max_bytes", f'strlen("{c.name}") > {n}'))
+    return out
+
+
+_STAR_LIMITS = {"location": 256, "user_agent": 256, "level": 16, "song_id": 256, "artist_id": 256}
+
+# Rows the seven tables would get with limits and required columns not enforced.
+CONSTRAINT_VIOLATIONS_SQL = f"""
+WITH staged_events AS (SELECT 0 AS event_id, * FROM ({PARSED_LOG_SQL}) p WHERE convertible),
+     staged_songs AS (SELECT * FROM ({PARSED_SONGS_SQL}) p WHERE convertible),
+     songplays AS ({SONGPLAYS_BODY}),
+     users_t AS (SELECT "userId" AS user_id, "firstName" AS first_name, "lastName" AS last_name,
+                        gender, level FROM staged_events),
+     songs_t AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM staged_songs),
+     artists_t AS (SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+                          artist_latitude AS latitude, artist_longitude AS longitude
+                   FROM staged_songs),
+     time_t AS (SELECT DISTINCT start_time FROM songplays)
+SELECT table_name, column_name, rule, CAST(violations AS BIGINT) AS violations FROM (
+{_violation_rows("staging_events_table", "staged_events", _limit_checks(STAGING_EVENTS))}
+UNION ALL
+{_violation_rows("staging_songs_table", "staged_songs",
+                 [("song_id", "not_null", "song_id IS NULL")] + _limit_checks(STAGING_SONGS))}
+UNION ALL
+{_violation_rows("songplays", "songplays", _limit_checks(SONGPLAYS, _STAR_LIMITS))}
+UNION ALL
+{_violation_rows("users", "users_t", _limit_checks(USERS))}
+UNION ALL
+{_violation_rows("songs", "songs_t", [("song_id", "not_null", "song_id IS NULL")] + _limit_checks(SONGS))}
+UNION ALL
+{_violation_rows("artists", "artists_t",
+                 [("artist_id", "not_null", "artist_id IS NULL")] + _limit_checks(ARTISTS))}
+UNION ALL
+{_violation_rows("time", "time_t", [("start_time", "not_null", "start_time IS NULL")])}
+) v WHERE violations > 0
+"""
