@@ -266,13 +266,12 @@ def top_songs_job(spark, source_dir):
 
 def top_hours_job(spark, source_dir):
     s = StarInputs(spark, source_dir)
-    # The time dimension is the distinct play seconds of this same fact: derive both sides from
-    # one per-second aggregate so the log is parsed once.
-    per_second = s.plays().groupBy("start_time").agg(F.count(F.lit(1)).alias("__n"))
-    time = build_time(per_second.select("start_time"))
-    dim = time.select(F.col("start_time").alias("__st"), "hour")
-    counts = per_second.join(dim, per_second.start_time == dim.__st).groupBy(
-        F.col("hour").cast("int").alias("hour_of_day")).agg(
+    # The time dimension holds exactly the distinct play seconds of this fact and its hour is a
+    # function of the second, so the join reduces to reading the hour of each second: the log is
+    # parsed once and the plays are counted per second before anything else.
+    per_second = s.plays().where(F.col("start_time").isNotNull()).groupBy("start_time").agg(
+        F.count(F.lit(1)).alias("__n"))
+    counts = per_second.groupBy(calendar_fields("start_time")["hour"].alias("hour_of_day")).agg(
         F.sum("__n").cast("bigint").alias("play_count"))
     return top_n(counts, "play_count", "hour_of_day", 5)
 
