@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from starmart.plans.star_sql import PARSED_LOG_SQL, PARSED_SONGS_SQL, SONGPLAYS_BODY, with_star
-from starmart.spec import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
+from starmart.spec import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
 
 _PLAY_PAIRS = """
 SELECT artist, song, count(*) AS events FROM staged_events

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.temporal import calendar_fields, epoch_ms_to_second
-from starmart.operators.keys import with_dense_index
 from starmart.operators.model import canonicalize, distinct_dimension, equi_join
 from starmart.operators.quality import require_not_null
 from starmart.operators.reports import count_rows, count_then_join, top_n

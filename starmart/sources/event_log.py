@@ -27,7 +27,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.convert import convert, fence, numeric_text, is_blank, is_single_json_object, over_byte_limit
+from starmart.functions.convert import (
+    convert, fence, is_blank, is_single_json_object, numeric_text, over_byte_limit,
+)
 from starmart.operators.keys import with_dense_index
 from starmart.spec import STAGING_EVENTS, TableSpec
 
