@@ -49,11 +49,16 @@ def _noop(_: str) -> None:
 
 def stage_sources(spark: SparkSession, source_dir: str, wh: Warehouse,
                   before_write: Hook = _noop) -> tuple[DataFrame, DataFrame]:
-    """Parse each source once into a status-partitioned table; publish staging and quarantine."""
-    paths = inputs.json_paths(spark, source_dir)
+    """Stage both inputs of ``source_dir`` (see ``stage_inputs``)."""
+    return stage_inputs(inputs.listen_log(spark, source_dir), inputs.song_files(spark, source_dir),
+                        inputs.json_paths(spark, source_dir), wh, before_write)
+
+
+def stage_inputs(log: DataFrame, song_files: DataFrame, paths: list[str], wh: Warehouse,
+                 before_write: Hook = _noop) -> tuple[DataFrame, DataFrame]:
+    """Parse each source once into a table; publish staging and quarantine from it."""
     before_write("parsed_log_lines")
-    parsed = wh.replace("parsed_log_lines", parse_log_lines(inputs.listen_log(spark, source_dir),
-                                                            paths))
+    parsed = wh.replace("parsed_log_lines", parse_log_lines(log, paths))
     staged = parsed.where(F.col("load_status") == "staged").select(
         *LOAD_ORDER, *STAGING_EVENTS.names[1:]
     )
@@ -64,8 +69,7 @@ def stage_sources(spark: SparkSession, source_dir: str, wh: Warehouse,
     wh.replace("event_log_rejects", parsed.where(~F.col("load_status").isin("staged", "blank"))
                .select("file_path", "line_no", F.col("load_status").alias("reason")))
     before_write("parsed_song_files")
-    songs_parsed = wh.replace("parsed_song_files",
-                              parse_song_bodies(inputs.song_files(spark, source_dir)))
+    songs_parsed = wh.replace("parsed_song_files", parse_song_bodies(song_files))
     before_write("staging_songs_table")
     songs = wh.replace("staging_songs_table", enforce(
         songs_parsed.where(F.col("load_status") == "staged").select(*STAGING_SONGS.names),
@@ -78,9 +82,26 @@ def stage_sources(spark: SparkSession, source_dir: str, wh: Warehouse,
 
 def refresh_star(spark: SparkSession, source_dir: str, database: str = "music_star",
                  before_write: Hook = _noop, layout: bool = True) -> Warehouse:
-    """Full refresh: stage, build the fact and dimensions, then the three reports."""
+    """Full refresh from the raw-line tables of ``source_dir``."""
     wh = Warehouse(spark, database)
     events, songs = stage_sources(spark, source_dir, wh, before_write)
+    return build_star(wh, events, songs, before_write, layout)
+
+
+def refresh_star_from_files(spark: SparkSession, log_prefixes, song_prefixes, json_paths,
+                            database: str = "music_star", layout: bool = True) -> Warehouse:
+    """Full refresh from raw JSON files in folders (``starmart.sources.files``)."""
+    from starmart.sources.files import read_log_files, read_song_files
+
+    wh = Warehouse(spark, database)
+    events, songs = stage_inputs(read_log_files(spark, log_prefixes),
+                                 read_song_files(spark, song_prefixes), list(json_paths), wh)
+    return build_star(wh, events, songs, layout=layout)
+
+
+def build_star(wh: Warehouse, events: DataFrame, songs: DataFrame, before_write: Hook = _noop,
+               layout: bool = True) -> Warehouse:
+    """Build the fact, the four dimensions (time from the written fact) and the three reports."""
     lay = LAYOUT if layout else {}
     before_write("songplays")
     plays = wh.replace("songplays", enforce(build_songplays(events, songs), SONGPLAYS),

@@ -45,3 +45,18 @@ def test_nested_folders_round_trip(spark, scratch_dir):
         + [(i + 1, line) for i, line in enumerate(EVENTS[5:])])
     events = stage_events(log, PATHS)
     assert events.count() == len(EVENTS)
+
+
+def test_refresh_from_files(spark, scratch_dir):
+    from starmart.plans.refresh import refresh_star_from_files, star_counts
+
+    songs_root = os.path.join(scratch_dir, "song-data")
+    for i, body in enumerate(SONGS):
+        write(os.path.join(songs_root, "A", "B", str(i), f"TR{i}.json"), body)
+    log_root = os.path.join(scratch_dir, "log-data")
+    write(os.path.join(log_root, "2018", "11", "2018-11-04-0000-events.json"), "\n".join(EVENTS))
+    wh = refresh_star_from_files(spark, log_root, songs_root, PATHS, database="golden_files")
+    assert dict(star_counts(wh).collect()) == {
+        "staging_events_table": 8, "staging_songs_table": 9, "songplays": 7, "users": 8,
+        "songs": 8, "artists": 5, "time": 5}
+    assert [tuple(r) for r in wh.table("top_songs").orderBy("play_count", "song_title").collect()][-1] == ("Dawn", 3)
