@@ -73,3 +73,43 @@ def test_approximations_within_bounds(spark, scale):
     est = {r["day"]: r["active_users"] for r in approx.approx_daily_active_users_job(spark, folder).collect()}
     assert exact.keys() == est.keys()
     assert all(abs(est[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
+def test_approximate_reports_meet_their_bounds(spark):
+    from starmart.plans import approx
+    from starmart.plans.star import StarInputs
+
+    s = StarInputs(spark, data_dir("sf0.01"))
+    plays = s.plays().checkpoint()
+    events = s.events_unnumbered().checkpoint()
+
+    exact = {r["song_id"]: r["n"] for r in plays.where(F.col("song_id").isNotNull())
+             .groupBy("song_id").agg(F.count_distinct("user_id").alias("n")).collect()}
+    est = {r["song_id"]: r["listeners"] for r in approx.approx_distinct_listeners(plays).collect()}
+    assert est.keys() == exact.keys()
+    assert all(abs(est[k] - exact[k]) <= 0.1 * exact[k] for k in exact)
+
+    n = plays.count()
+    counts = {r["song_id"]: r["c"] for r in plays.where(F.col("song_id").isNotNull())
+              .groupBy("song_id").agg(F.count("*").alias("c")).collect()}
+    heavy = {r["song_id"]: r["plays_estimate"] for r in approx.approx_heavy_songs(plays).collect()}
+    assert {k for k, c in counts.items() if c >= 0.01 * n} <= heavy.keys()
+    assert all(counts[k] >= 0.005 * n and abs(v - counts[k]) <= 0.001 * n for k, v in heavy.items())
+
+    lengths = collections.defaultdict(list)
+    for r in events.where((F.col("page") == "play") & F.col("length").isNotNull()) \
+            .select("level", "length").collect():
+        lengths[r["level"]].append(r["length"])
+
+    def exact_q(values, q):
+        values = sorted(values)
+        need = q * len(values)
+        for i, v in enumerate(values, start=1):
+            if i >= need:
+                return v
+        return values[-1]
+
+    for r in approx.approx_length_quantiles(events).collect():
+        vals = lengths[r["level"]]
+        for q, got in ((0.5, r["p50"]), (0.95, r["p95"])):
+            assert exact_q(vals, max(q - 0.01, 0)) <= got <= exact_q(vals, min(q + 0.01, 1))
