@@ -39,14 +39,16 @@ RULES = (
 )
 
 
+def _shift_left(x: Column, bits: Column) -> Column:
+    return F.call_function("shiftleft", x, bits)
+
+
 def _with_measure(docs: DataFrame, measure: str, needed: Column) -> DataFrame:
     """Add one measure of ``_text``, computed where ``needed`` holds and null elsewhere."""
 
     def add(df: DataFrame, name: str, value: Column) -> DataFrame:
         return df.withColumn(name, F.when(needed, value))
 
-    if measure == "word_chars":
-        return add(docs, measure, F.char_length(F.array_join("_words", "")).cast("bigint"))
     if measure == "n_symbols":
         return add(docs, measure, F.char_length(F.regexp_replace("_text", r"[^#*$%&|<>]+", "")).cast("bigint"))
     if measure == "n_capitals":
@@ -56,22 +58,24 @@ def _with_measure(docs: DataFrame, measure: str, needed: Column) -> DataFrame:
         docs = add(docs, "_lines", lines)
         docs = docs.withColumn("n_lines", F.size("_lines").cast("bigint"))
         return add(docs, measure, F.col("n_lines") - F.size(F.array_distinct("_lines")))
-    # Windows of three words, as a hash with the position in its low bits: sorting brings equal windows together.
-    bits = F.length(F.bin(F.size("_words")))
-    docs = docs.withColumn("_bits", bits)
-    windows = F.transform("_words", lambda word, i: F.call_function(
-        "shiftleft", F.xxhash64(word, F.get("_words", i + 1), F.get("_words", i + 2)), F.col("_bits")).bitwiseOR(i.cast("bigint")))
-    docs = add(docs, "_windows", F.sort_array(windows))
-
-    def window(x: Column) -> Column:
-        return F.call_function("shiftright", x, F.col("_bits"))
-
-    found = F.filter("_windows", lambda x, i: F.coalesce(window(x) == window(F.get("_windows", i + 1)), F.lit(False))
-                     | F.coalesce(window(x) == window(F.get("_windows", i - 1)), F.lit(False)))
-    place = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_bits")) - 1
-    docs = add(docs, "_places", F.sort_array(F.transform(found, lambda x: x.bitwiseAND(place))))
+    # Most texts repeat no window of three words; only the others are worth the positions of theirs.
+    windows = F.transform("_codes", lambda code, i: F.xxhash64(code, F.get("_codes", i + 1), F.get("_codes", i + 2)))
+    docs = add(docs, "_windows", windows)
+    docs = docs.withColumn("_repeats", F.size(F.array_distinct("_windows")) < F.size("_windows"))
+    # A hash with the position in its low bits: sorting brings equal windows together.
+    docs = docs.withColumn("_place", _shift_left(F.lit(1).cast("bigint"), F.length(F.bin(F.size("_windows")))) - 1)
+    placed = F.transform("_windows", lambda x, i: F.coalesce(
+        x.bitwiseAND(F.bitwise_not("_place")).bitwiseOR(i.cast("bigint")), F.lit(0).cast("bigint")))
+    docs = docs.withColumn("_windows", F.when(F.col("_repeats"), F.sort_array(placed)))
+
+    def equal(x: Column, other: Column) -> Column:
+        return F.coalesce(x.bitwiseXOR(other).between(F.lit(0).cast("bigint"), F.col("_place")), F.lit(False))
+
+    found = F.filter("_windows", lambda x, i: equal(x, F.get("_windows", i + 1)) | equal(x, F.get("_windows", i - 1)))
+    docs = docs.withColumn("_places", F.sort_array(F.transform(found, lambda x: x.bitwiseAND(F.col("_place")))))
     covered = F.transform("_places", lambda p, i: F.least(F.lit(3).cast("bigint"), F.get("_places", i + 1) - p))
-    return add(docs, measure, F.aggregate(covered, F.lit(0).cast("bigint"), lambda total, n: total + n))
+    total = F.aggregate(covered, F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
+    return add(docs, measure, F.when(F.col("_repeats"), total).otherwise(0)).drop("_windows", "_places")
 
 
 def measure(docs: DataFrame, rules: Sequence[Rule], text_column: str = "text", report: Sequence[str] = ()) -> DataFrame:
@@ -82,17 +86,18 @@ def measure(docs: DataFrame, rules: Sequence[Rule], text_column: str = "text", r
     """
     df = docs.withColumn("_text", F.coalesce(text_column, F.lit("")))
     df = df.withColumn("_words", F.array_remove(F.split("_text", _BLANK), ""))
-    df = df.withColumn("n_words", F.size("_words").cast("bigint")).withColumn("kept", F.lit(True))
-    measured = {"n_words"}
+    df = df.select(*docs.columns, "_text", F.size("_words").cast("bigint").alias("n_words"),
+                   F.char_length(F.array_join("_words", "")).cast("bigint").alias("word_chars"),
+                   F.transform("_words", lambda word: F.xxhash64(word)).alias("_codes"), F.lit(True).alias("kept"))
+    measured = {"n_words", "word_chars"}
     for name in report:
         if name not in measured:
             df = _with_measure(df, name, F.lit(True))
             measured.add(name)
     for rule in rules:
-        for name in (rule.measure, *(("word_chars",) if "word_chars" in rule.rejects else ())):
-            if name not in measured:
-                df = _with_measure(df, name, F.col("kept"))
-                measured.add(name)
+        if rule.measure not in measured:
+            df = _with_measure(df, rule.measure, F.col("kept"))
+            measured.add(rule.measure)
         df = df.withColumn("kept", F.col("kept") & ~F.coalesce(F.expr(rule.rejects), F.lit(False)))
     return df
 
