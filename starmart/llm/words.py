@@ -22,6 +22,7 @@ _BYTE_CODES[65:91] = _BYTE_CODES[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE_CODES[_IS_SPACE] = 0
+_NO_LETTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15 | 5
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
@@ -56,9 +57,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[limits[0] : limits[-1]], limits - limits[0]
 
 
-def word_spans(data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, limits: np.ndarray, apart: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and end of every word, and the number of words of every text."""
-    inside = ~_IS_SPACE[data]
+    inside = ~apart[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -70,10 +71,13 @@ def word_spans(data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.nda
     return first, np.flatnonzero(ends) + 1, np.diff(np.searchsorted(first, limits))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in order, and the number of words of every text."""
+def word_hashes(texts: pa.Array, bare: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in order, and the number of words of every text.
+
+    With ``bare``, ASCII punctuation separates words as white space does.
+    """
     data, limits = text_bytes(texts)
-    first, end, counts = word_spans(data, limits)
+    first, end, counts = word_spans(data, limits, _NO_LETTER if bare else _IS_SPACE)
     out = np.empty(len(first), np.uint64)
     i = 0
     while i < len(first):
