@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.convert import fence
 from starmart.session import checkpoint_dir
 
 SAMPLE_ROWS = 2000  # documents on which costs and rejections are estimated
@@ -122,7 +123,8 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: str =
     """The documents that no rule rejects, with their own columns only; an empty text is rejected."""
     packed = docs.select(F.struct("*").alias("_row"), F.col(text_column).alias("_source"))
     order = cascade_order(docs, rules, text_column)
-    return measure(packed, order, "_source").where("kept").select("_row.*")
+    judged = measure(packed, order, "_source").select("_row", "kept")
+    return fence(judged).where("kept").select("_row.*")
 
 
 def document_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
