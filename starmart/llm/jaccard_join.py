@@ -166,13 +166,17 @@ def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from compared(pa.Table.from_batches(held))
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``(first, node)`` whose exact shingle sets reach the similarity."""
+def _sets_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Shingle sets ``(node, shingles)`` of all nodes that occur in ``pairs``, each from one text of its own."""
     ends = pairs.select(F.explode(F.array("first", "node")).alias("node")).distinct()
     wanted = nodes.join(ends, "node", "left_semi").select("sample.*")
     same = texts["id"].eqNullSafe(wanted["id"]) & (texts["text_code"] == wanted["text_code"])
-    sets = (texts.join(wanted, same, "left_semi").select("text")
+    return (texts.join(wanted, same, "left_semi").select("text")
             .mapInArrow(_shingle_sets, "node bigint, shingles array<bigint>").checkpoint())
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``(first, node)`` whose exact shingle sets reach the similarity."""
     left = sets.select(F.col("node").alias("first"), F.col("shingles").alias("others"))
     shared = F.size(F.array_intersect("shingles", "others"))
     return (pairs.join(left, "first").join(sets, "node")
@@ -203,11 +207,12 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
              .sortWithinPartitions("cell", "node")
              .mapInArrow(_stars, "cell bigint, first bigint, node bigint").checkpoint())
     pairs = stars.select("first", "node").distinct()
-    links = _verified(pairs, nodes, texts).checkpoint()
+    sets = _sets_of(pairs, nodes, texts)  # every node that shares a cell is in some pair
+    links = _verified(pairs, sets).checkpoint()
     parts = connected_components(links)
     open_pairs = _open_pairs(spark, stars, parts, described).join(pairs, ["first", "node"], "left_anti").checkpoint()
     if not open_pairs.isEmpty():
-        parts = connected_components(links.union(_verified(open_pairs, nodes, texts)))
+        parts = connected_components(links.union(_verified(open_pairs, sets)))
     found = described.select("id", "n_shingles", "node").join(parts, "node", "left")
     group = F.coalesce("component", "node")
     least = (found.where("n_shingles > 0").groupBy(group.alias("component"))
