@@ -10,8 +10,8 @@ cells.  Sketches are therefore joined on equal cells, within bands of similar se
    shingles; a pair at exactly the threshold disagrees in all of its cells with a probability below
    0.00001, a pair at 0.8 below 0.00000001.  Two texts that merely quote the same passage
    rarely agree in a cell, because their own words fall into it too;
-3. the nodes that share a cell are compared with the smallest of them, and the pairs verified on
-   their exact shingle sets;
+3. the nodes that share a cell are paired with the smallest of them; pairs whose bit sketches differ too
+   much are dropped, the others verified on their exact shingle sets;
 4. where that leaves the nodes of a cell in several components, the pairs between components whose
    bit sketches are close enough to be similar are verified too, so no link between components is
    lost, and a large group of copies never expands into all of its pairs.
@@ -102,7 +102,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({
             "id": batch.column("id"), "text_code": batch.column("text_code"),
             "node": pa.array(names), "n_shingles": pa.array(sizes, pa.int64()),
-            "bits": pa.array([row.tobytes() for row in _bit_sketches(sets, sizes)], pa.binary()),
+            "bits": _list_array(_bit_sketches(sets, sizes).view(np.int64).ravel(),
+                                np.full(len(sizes), SKETCH_BITS // 64), pa.int64()),
             "cells": _list_array(codes[order].view(np.int64), offered, pa.int64()),
         })
 
@@ -140,7 +141,7 @@ def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def compared(group: pa.Table) -> Iterator[pa.RecordBatch]:
         node, part, size, block = (group.column(c).to_numpy() for c in ("node", "component", "n_shingles", "block"))
-        bits = np.frombuffer(b"".join(group.column("bits").to_pylist()), np.uint64).reshape(len(node), -1)
+        bits = group.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
         low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
         others = np.flatnonzero(block == high)
         for i in np.flatnonzero(block == low):
@@ -166,6 +167,15 @@ def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from compared(pa.Table.from_batches(held))
 
 
+def _within_bound(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """The pairs whose bit sketches differ in no more places than similar sets can."""
+    sketches = described.where("size(cells) > 0").select("node", F.col("n_shingles").alias("n"), "bits")
+    other = sketches.select(F.col("node").alias("first"), F.col("n").alias("m"), F.col("bits").alias("other_bits"))
+    apart = F.aggregate(F.zip_with("bits", "other_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+                        F.lit(0), lambda total, n: total + n)
+    return pairs.join(other, "first").join(sketches, "node").where(7 * apart <= F.col("n") + F.col("m")).select("first", "node").distinct()
+
+
 def _sets_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Shingle sets ``(node, shingles)`` of all nodes that occur in ``pairs``, each from one text of its own."""
     ends = pairs.select(F.explode(F.array("first", "node")).alias("node")).distinct()
@@ -199,7 +209,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
                         F.xxhash64(text_column).alias("text_code"))
     kind = docs.schema[id_column].dataType.simpleString()
     described = texts.mapInArrow(
-        _describe, f"id {kind}, text_code bigint, node bigint, n_shingles bigint, bits binary, cells array<bigint>"
+        _describe, f"id {kind}, text_code bigint, node bigint, n_shingles bigint, bits array<bigint>, cells array<bigint>"
     ).checkpoint()
     nodes = described.where("n_shingles > 0").groupBy("node").agg(
         F.min(F.struct("id", "text_code")).alias("sample"))
@@ -207,12 +217,14 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
              .sortWithinPartitions("cell", "node")
              .mapInArrow(_stars, "cell bigint, first bigint, node bigint").checkpoint())
     pairs = stars.select("first", "node").distinct()
-    sets = _sets_of(pairs, nodes, texts)  # every node that shares a cell is in some pair
-    links = _verified(pairs, sets).checkpoint()
+    near = _within_bound(pairs, described).checkpoint()
+    sets = _sets_of(near, nodes, texts)
+    links = _verified(near, sets).checkpoint()
     parts = connected_components(links)
     open_pairs = _open_pairs(spark, stars, parts, described).join(pairs, ["first", "node"], "left_anti").checkpoint()
     if not open_pairs.isEmpty():
-        parts = connected_components(links.union(_verified(open_pairs, sets)))
+        rest = nodes.join(sets.select("node"), "node", "left_anti")  # few, as most nodes were compared before
+        parts = connected_components(links.union(_verified(open_pairs, sets.union(_sets_of(open_pairs, rest, texts)))))
     found = described.select("id", "n_shingles", "node").join(parts, "node", "left")
     group = F.coalesce("component", "node")
     least = (found.where("n_shingles > 0").groupBy(group.alias("component"))
