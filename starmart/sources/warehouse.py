@@ -51,6 +51,13 @@ class Warehouse:
         token = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:12]}"
         return posixpath.join(self.root, name, f"v-{token}")
 
+    def _bucket_count(self, name: str) -> int | None:
+        """Bucket count that the catalog holds for a table, if it exists and has buckets."""
+        if not self.exists(name):
+            return None
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Num Buckets'").collect()
+        return int(rows[0]["data_type"]) if rows else None
+
     def replace(
         self,
         name: str,
@@ -68,9 +75,8 @@ class Warehouse:
             data = data.repartitionByRange(*range_sort).sortWithinPartitions(*range_sort)
         writer = data.write.format("parquet").option("path", location)
         if bucket_by:
-            # One bucket per input split at least, so buckets stay split-sized as data grows.
-            n = buckets or max(int(self.spark.conf.get("spark.sql.shuffle.partitions")),
-                               df.rdd.getNumPartitions())
+            # The catalog entry keeps its bucket count when it moves to new files, so they must have it too.
+            n = self._bucket_count(name) or buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             data = data.repartition(n, bucket_by)
             writer = data.write.format("parquet").option("path", location).bucketBy(n, bucket_by)
             if sort_by:
