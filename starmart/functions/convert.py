@@ -7,7 +7,8 @@ same for the event log and the song catalog:
 * integer columns take an integer, a whole-valued number or a string holding one, within the range
   of the column type; anything else is a bad value;
 * double columns take a number or a numeric string;
-* string columns take the text as it is, and are checked against a UTF-8 byte limit.
+* string columns take a JSON string, or a number or boolean as it is written in the source; an
+  object or array is a bad value.
 
 Each converter returns ``(value, ok)`` where ``ok`` is false exactly when the input is present but
 does not convert.  Keeping the flag separate lets a load quarantine a row instead of failing or
@@ -16,64 +17,63 @@ silently nulling it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Inclusive value ranges of the integer column types.
-INTEGER_RANGES = {
-    "int": (-(2**31), 2**31 - 1),
-    "bigint": (-(2**63), 2**63 - 1),
-}
+INTEGER_TYPES = ("int", "bigint")
+
+# Options under which ``from_json`` takes standard JSON only.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Decimal type wide enough for any bigint with room for a fraction to detect.
-_WHOLE_CHECK_TYPE = "decimal(38,18)"
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _present(raw: Column) -> Column:
     return raw.isNotNull() & (raw != F.lit(""))
 
 
-def numeric_text(raw: Column, sql_type: str) -> Column:
-    """The number a JSON text holds, parsed once per value (the type conversion reads it twice)."""
-    if sql_type in INTEGER_RANGES:
-        return raw.try_cast(_WHOLE_CHECK_TYPE)
-    if sql_type == "double":
-        return raw.try_cast("double")
-    return raw
+def _is_whole(number: Column) -> Column:
+    """Whether a decimal text has no fraction, judged by its digits so that no rounding hides one."""
+    digits = F.regexp_replace(F.regexp_replace(number, "[eE].*", ""), "[^0-9]", "")
+    significant = F.regexp_replace(digits, "0+$", "")
+    places = F.length(F.regexp_extract(number, r"\.([0-9]*)", 1))
+    exponent = F.coalesce(F.regexp_extract(number, "[eE]([+-]?[0-9]+)", 1).try_cast("int"), F.lit(0))
+    return (significant == "") | (places + F.length(significant) - F.length(digits) <= exponent)
+
 
+def numeric_value(raw: Column, sql_type: str) -> Column:
+    """The number that a JSON text holds in the column type, NULL where it does not convert."""
+    is_number = raw.rlike(_NUMBER)
+    if sql_type == "double":
+        return F.when(is_number, raw.try_cast("double"))
+    if sql_type not in INTEGER_TYPES:
+        raise ValueError(f"unsupported numeric type {sql_type!r}")
+    # Plain integers convert directly; only the others are worth a look at their digits.
+    other = F.when(is_number & _is_whole(raw), raw.try_cast("decimal(38,18)").try_cast(sql_type))
+    return F.coalesce(raw.try_cast(sql_type), other)
 
-def to_integer(raw: Column, sql_type: str, num: Column | None = None) -> tuple[Column, Column]:
-    """Convert JSON text to ``int`` or ``bigint``; fractions and out-of-range values are bad."""
-    lo, hi = INTEGER_RANGES[sql_type]
-    num = raw.try_cast(_WHOLE_CHECK_TYPE) if num is None else num
-    converts = num.isNotNull() & (num == F.floor(num)) & (num >= F.lit(lo)) & (num <= F.lit(hi))
-    ok = ~_present(raw) | converts
-    value = F.when(_present(raw) & converts, num.cast(sql_type))
-    return value, ok
 
+def converts(raw: Column, number: Column) -> Column:
+    """False where a numeric column's text is present but gave no number."""
+    return ~_present(raw) | number.isNotNull()
 
-def to_double(raw: Column, num: Column | None = None) -> tuple[Column, Column]:
-    """Convert JSON text to ``double``; a non-numeric string is bad."""
-    num = raw.try_cast("double") if num is None else num
-    ok = ~_present(raw) | num.isNotNull()
-    value = F.when(_present(raw), num)
-    return value, ok
 
+def source_token(source: Column, key: str, text: Column, any_case: bool = False) -> Column:
+    """How the value of ``key`` starts in the JSON source, if it is a number, an object or an array.
 
-def to_string(raw: Column) -> tuple[Column, Column]:
-    """Strings are kept as given, empty strings included."""
-    return raw, F.lit(True)
+    The JSON reader gives numbers in a form of its own and objects as text.  Quotes inside strings are
+    escaped, so a quoted key before a colon is a key.  NULL or empty for every other kind of value; only
+    texts that begin like a number or a bracket are looked up.
+    """
+    pattern = rf'{"(?i)" if any_case else ""}"{re.escape(key)}"\s*:\s*([\[{{]|-?[0-9][0-9.eE+-]*)'
+    return F.when(text.rlike(r"^[-0-9\[{]"), F.regexp_extract(source, pattern, 1))
 
 
-def convert(raw: Column, sql_type: str, num: Column | None = None) -> tuple[Column, Column]:
-    """Dispatch on the declared column type; ``num`` is the already parsed ``numeric_text``."""
-    if sql_type in INTEGER_RANGES:
-        return to_integer(raw, sql_type, num)
-    if sql_type == "double":
-        return to_double(raw, num)
-    if sql_type == "string":
-        return to_string(raw)
-    raise ValueError(f"unsupported column type {sql_type!r}")
+def to_string(text: Column, token: Column) -> tuple[Column, Column]:
+    """Strings as given, numbers as written in the source; objects and arrays are bad."""
+    return F.when(token.rlike("^[-0-9]"), token).otherwise(text), ~F.coalesce(token.isin("{", "["), F.lit(False))
 
 
 def over_byte_limit(value: Column, max_bytes: int | None) -> Column:
@@ -91,16 +91,15 @@ def is_blank(text: Column) -> Column:
 def is_single_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is exactly one JSON object, with optional white space around it.
 
-    ``try_parse_json`` stops after the first value, so trailing content (a second object, stray
-    characters) is caught by counting the values of the text wrapped as an array.  A root that is
-    an array, string or number is refused by checking the first non-blank character.
+    ``parsed`` says whether a value could be read from the start of the text.  Trailing content is caught
+    by counting the values of the text wrapped as an array; a text that closes the array itself gives
+    the same count with a further value behind it.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return (
-        parsed.isNotNull()
-        & F.coalesce(F.json_array_length(wrapped) == F.lit(1), F.lit(False))
-        & text.rlike(r"^\s*\{")
-    )
+    def values(end: str) -> Column:
+        return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(end))), F.lit(0))
+
+    return (F.coalesce(parsed, F.lit(False)) & text.rlike(r"^\s*\{") & (values("]") == 1)
+            & (~text.contains("]") | (values(",0]") == 2)))
 
 
 def fence(df):

@@ -15,20 +15,22 @@ Each line gets one status:
 Staged lines are numbered by ``event_id``, the 0-based rank of ``(landed_at, file_path, line_no)``.
 Repeated lines are staged each time; duplicates are a reporting concern, not a load concern.
 
-Every step is a per-row column expression on the JVM (``try_parse_json`` and ``try_variant_get``),
-so the parse runs inside whole-stage code generation, scales with the number of input splits, and
+Every step is a per-row column expression on the JVM (one ``from_json`` per line), so the parse runs inside whole-stage code generation, scales with the number of input splits, and
 never falls back to Python.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from starmart.functions.convert import (
-    convert, fence, is_blank, is_single_json_object, numeric_text, over_byte_limit,
+    STRICT_JSON, converts, fence, is_blank, is_single_json_object, numeric_value, over_byte_limit, source_token,
+    to_string,
 )
 from starmart.operators.keys import with_dense_index
 from starmart.spec import STAGING_EVENTS, TableSpec
@@ -43,6 +45,8 @@ MALFORMED = "malformed"
 BAD_VALUE = "bad_value"
 TOO_LONG = "too_long"
 
+_CORRUPT = "__corrupt"  # field that holds a line which is no valid JSON
+
 
 def read_json_paths(paths: DataFrame, spec: TableSpec = STAGING_EVENTS) -> list[str]:
     """The field paths in position order; a list of the wrong length is refused before any job.
@@ -62,6 +66,14 @@ def read_json_paths(paths: DataFrame, spec: TableSpec = STAGING_EVENTS) -> list[
     return [r["json_path"] for r in rows]
 
 
+def path_key(path: str) -> str:
+    """The top-level key that a field path such as ``$['userId']`` or ``$.userId`` names."""
+    found = re.fullmatch(r"""\$(?:\['([^']+)'\]|\["([^"]+)"\]|\.([^.\[\]]+))""", path.strip())
+    if not found:
+        raise ValueError(f"a field path must name one top-level key, found {path!r}")
+    return next(key for key in found.groups() if key)
+
+
 def parse_log_lines(
     log: DataFrame, json_paths: Sequence[str], spec: TableSpec = STAGING_EVENTS
 ) -> DataFrame:
@@ -75,40 +87,42 @@ def parse_log_lines(
     if len(json_paths) != len(targets):
         raise ValueError(f"expected {len(targets)} field paths, got {len(json_paths)}")
     log = spread_for_parsing(log)
-    # Step 1: parse once, extract every path once as text.
-    parsed = log.select(*SOURCE_COLUMNS, "line", F.try_parse_json("line").alias("__v"))
+    # Step 1: parse once, take every value as text.
+    keys = [path_key(path) for path in json_paths]
+    schema = StructType()
+    for key in [*dict.fromkeys(keys), _CORRUPT]:
+        schema = schema.add(key, StringType())
+    parsed = log.select(*SOURCE_COLUMNS, "line", F.from_json(
+        "line", schema, STRICT_JSON | {"columnNameOfCorruptRecord": _CORRUPT}).alias("__v"))
+    value = F.col("__v")
     raw = parsed.select(
-        *SOURCE_COLUMNS,
+        *SOURCE_COLUMNS, "line",
         is_blank(F.col("line")).alias("__blank"),
-        is_single_json_object(F.col("line"), F.col("__v")).alias("__object"),
-        *[F.try_variant_get(F.col("__v"), path, "string").alias(f"__raw{i}")
-          for i, path in enumerate(json_paths)],
+        is_single_json_object(F.col("line"), value.isNotNull() & value[_CORRUPT].isNull()).alias("__object"),
+        *[value[key].alias(f"__text{i}") for i, key in enumerate(keys)],
     )
-    # Step 2: parse each numeric text once.
+    # Step 2: read each numeric text and the source form of each other value once.
     numeric = [i for i, c in enumerate(targets) if c.type != "string"]
+    strings = [i for i, c in enumerate(targets) if c.type == "string"]
     raw = raw.select(
-        "*", *[numeric_text(F.col(f"__raw{i}"), targets[i].type).alias(f"__num{i}") for i in numeric]
-    )
+        "*", *[numeric_value(F.col(f"__text{i}"), targets[i].type).alias(f"__num{i}") for i in numeric],
+        *[source_token(F.col("line"), keys[i], F.col(f"__text{i}")).alias(f"__token{i}") for i in strings])
     # Step 3: per-value flags, each computed once.
+    as_string = {i: to_string(F.col(f"__text{i}"), F.col(f"__token{i}")) for i in strings}
     flagged = raw.select(
         *SOURCE_COLUMNS, "__blank", "__object",
-        *[F.col(f"__raw{i}") for i in range(len(targets))],
+        *[as_string[i][0].alias(f"__raw{i}") for i in strings],
         *[F.col(f"__num{i}") for i in numeric],
-        *[convert(F.col(f"__raw{i}"), c.type, F.col(f"__num{i}") if i in numeric else None)[1]
-          .alias(f"__ok{i}") for i, c in enumerate(targets) if c.type != "string"],
-        *[over_byte_limit(F.col(f"__raw{i}"), c.max_bytes).alias(f"__long{i}")
-          for i, c in enumerate(targets) if c.max_bytes is not None],
+        *[as_string[i][1].alias(f"__ok{i}") for i in strings],
+        *[converts(F.col(f"__text{i}"), F.col(f"__num{i}")).alias(f"__ok{i}") for i in numeric],
+        *[over_byte_limit(as_string[i][0], targets[i].max_bytes).alias(f"__long{i}")
+          for i in strings if targets[i].max_bytes is not None],
     )
     # Step 4: typed values and line-level flags.
-    values = []
-    for i, col_spec in enumerate(targets):
-        if col_spec.type == "string":
-            values.append(F.col(f"__raw{i}").alias(col_spec.name))
-        else:
-            values.append(F.when(F.col(f"__ok{i}"), F.col(f"__num{i}").cast(col_spec.type))
-                          .alias(col_spec.name))
-    oks = [F.col(f"__ok{i}") for i, c in enumerate(targets) if c.type != "string"]
-    longs = [F.col(f"__long{i}") for i, c in enumerate(targets) if c.max_bytes is not None]
+    values = [F.col(f"__raw{i}" if c.type == "string" else f"__num{i}").alias(c.name)
+              for i, c in enumerate(targets)]
+    oks = [F.col(f"__ok{i}") for i in range(len(targets))]
+    longs = [F.col(f"__long{i}") for i in strings if targets[i].max_bytes is not None]
     typed = flagged.select(
         *SOURCE_COLUMNS, "__blank", "__object",
         _all(oks).alias("__convertible"), (~_any(longs)).alias("fits"), *values,

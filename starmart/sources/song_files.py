@@ -3,9 +3,8 @@
 Input: one row per catalog file ``(file_path, body)``; the body is normally one JSON object, on
 one line or pretty-printed.  A top-level key fills the column whose name equals it ignoring letter
 case (``SONG_ID`` fills ``song_id``; ``SONGID`` fills nothing).  The object is read once as a
-variant and viewed as a ``map<string,string>``; each column picks the first entry whose lower-cased
-key equals its name.  Filtering entries avoids ``transform_keys``, which fails when two keys differ
-only in case.
+``map<string,string>``; each column picks the first entry whose lower-cased key equals its name.
+Filtering entries avoids ``transform_keys``, which fails when two keys differ only in case.
 
 Statuses, first that applies: ``malformed``, ``missing_song_id``, ``bad_value``, ``too_long``,
 ``staged``.  Files with equal content stage one row each.
@@ -18,7 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.convert import convert, fence, is_single_json_object, over_byte_limit
+from starmart.functions.convert import (
+    STRICT_JSON, converts, fence, is_single_json_object, numeric_value, over_byte_limit, source_token, to_string,
+)
 from starmart.sources.event_log import spread_for_parsing
 from starmart.spec import STAGING_SONGS, TableSpec
 
@@ -37,37 +38,39 @@ def parse_song_bodies(files: DataFrame, spec: TableSpec = STAGING_SONGS) -> Data
     """Classify every catalog file and convert its values (see module docstring)."""
     files = spread_for_parsing(files, keys=("file_path",))
     parsed = files.select(
-        "file_path", "body", F.try_parse_json("body").alias("__v"),
+        "file_path", "body", F.from_json("body", "map<string,string>", STRICT_JSON).alias("__m"),
         # Keys that are not all lower case (or are escaped) need the case-insensitive lookup;
         # every other file is read with exact lookups, which are cheaper.
         F.col("body").rlike(r'"[^"]*\p{Lu}[^"]*"\s*:|\\u').alias("__mixed"),
     )
     entries = parsed.select(
-        "file_path", "__v", "__mixed",
-        is_single_json_object(F.col("body"), F.col("__v")).alias("__object"),
-        F.when(F.col("__mixed"), F.try_variant_get(F.col("__v"), "$", "map<string,string>"))
-        .alias("__m"),
+        "file_path", "body", "__m", "__mixed",
+        is_single_json_object(F.col("body"), F.col("__m").isNotNull()).alias("__object"),
     )
 
     def lookup(name: str) -> Column:
-        exact = F.try_variant_get(F.col("__v"), f"$['{name}']", "string")
         folded = F.try_element_at(F.map_values(_entries_named(F.col("__m"), name)), F.lit(1))
-        return F.when(F.col("__mixed"), folded).otherwise(exact)
+        return F.when(F.col("__mixed"), folded).otherwise(F.try_element_at("__m", F.lit(name)))
 
     # Step 1: pick each column's text once (first key equal to the name ignoring case).
     raw = entries.select(
         "file_path",
+        "body",
         "__object",
         lookup("song_id").isNotNull().alias("__has_song_id"),
         *[lookup(c.name).alias(f"__raw{i}") for i, c in enumerate(spec.columns)],
     )
+    raw = raw.select("*", *[
+        (source_token(F.col("body"), c.name, F.col(f"__raw{i}"), any_case=True) if c.type == "string"
+         else numeric_value(F.col(f"__raw{i}"), c.type)).alias(f"__read{i}") for i, c in enumerate(spec.columns)])
     # Step 2: convert each text once.
     values, oks, longs = [], [], []
     for i, col_spec in enumerate(spec.columns):
-        value, ok = convert(F.col(f"__raw{i}"), col_spec.type)
+        text, read = F.col(f"__raw{i}"), F.col(f"__read{i}")
+        value, ok = to_string(text, read) if col_spec.type == "string" else (read, converts(text, read))
         values.append(value.alias(col_spec.name))
         oks.append(ok)
-        longs.append(over_byte_limit(F.col(f"__raw{i}"), col_spec.max_bytes))
+        longs.append(over_byte_limit(value, col_spec.max_bytes) if col_spec.type == "string" else F.lit(False))
     convertible = F.lit(True)
     for ok in oks:
         convertible = convertible & ok

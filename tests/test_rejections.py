@@ -50,6 +50,34 @@ def test_event_line_reasons(spark):
     assert row["registration"] == 1540000000000 and row["event_id"] == 0
 
 
+def test_only_whole_objects_and_exact_values_are_staged(spark):
+    # Deliberately odd log lines, made up for the test.
+    bad = {
+        '{"userId":1}] junk': "malformed", '{"userId":1},0] junk': "malformed", "{'userId':1}": "malformed",
+        '{"artist":{"a":1}}': "bad_value", '{"artist": [1,2]}': "bad_value",
+        '{"userId":0.0000000000000000001}': "bad_value", '{"userId":1e-30}': "bad_value",
+        '{"length":"4d"}': "bad_value", '{"length":"NaN"}': "bad_value", '{"userId":true}': "bad_value",
+    }
+    assert reasons(spark, list(bad)) == {i + 1: reason for i, reason in enumerate(bad.values())}
+    good = ['{"artist":1.50,"song":1e3,"userId":"3"}', '{"artist":"[1,2]","song":"{}","userId":1500e-2}',
+            '{"artist":true,"song":"7","userId":1,"userId":2}', '{"artist":"a ] b","song":"","userId":2.0}']
+    staged = stage_events(log_of(spark, good), PATHS).orderBy("event_id").collect()
+    assert [(r["artist"], r["song"], r["userId"]) for r in staged] == [
+        ("1.50", "1e3", 3), ("[1,2]", "{}", 15), ("true", "7", 2), ("a ] b", "", 2)]
+
+
+def test_song_files_follow_the_same_rules(spark):
+    # Made-up catalog files.
+    files = spark.createDataFrame([
+        ("a", '{"song_id":"S1"}] junk'), ("b", '{"SONG_ID":"S2","Title":{"a":1}}'), ("c", '{"song_id":"S3","duration":"4d"}'),
+        ("d", '{"song_id":"S4","TITLE":1.50,"year":2e3}'), ("e", '{"song_id":"S5","year":1,"year":1}'),
+    ], "file_path string, body string")
+    got = {r["file_path"]: r["reason"] for r in song_rejects(files).collect()}
+    assert got == {"a": "malformed", "b": "bad_value", "c": "bad_value"}
+    staged = {r["song_id"]: (r["title"], r["year"]) for r in stage_songs(files).collect()}
+    assert staged == {"S4": ("1.50", 2000), "S5": (None, 1)}
+
+
 def test_keys_match_exactly_in_the_event_load(spark):
     staged = stage_events(log_of(spark, ['{"UserId": 7, "userId": 8}']), PATHS).collect()
     assert staged[0]["userId"] == 8
