@@ -19,7 +19,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     """Ranks of the nodes on ``edges`` (weighted, directed), summing to 1.
 
     r(v) = (1-d)/N + d * (sum over u->v of r(u) w(u,v) / out(u) + sum over dangling u of r(u)/N).
-    Iterates until the L1 change is below ``tol``.
+    Iterates until the L1 change is below ``tol`` and raises if ``max_iter`` iterations do not reach it.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -54,5 +54,5 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         l1 = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = ranks.select("node", "has_out", "rank")
         if l1 < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"the ranks still change by {l1} after {max_iter} iterations")

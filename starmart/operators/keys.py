@@ -66,12 +66,3 @@ def with_dense_index(
     joined = tagged.join(F.broadcast(offsets), part == F.col(_PART))
     index = (start_col + F.col(_BASE) + F.col(_TAG) - F.col(_FIRST)).cast("bigint")
     return joined.select(index.alias(name), *[F.col(c) for c in columns])
-
-
-def with_hash_index(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    """Dense ids for a set of distinct rows, ordered by all of their columns.
-
-    Used for dimensions: the rows are distinct, so ordering on every column is a total order and
-    the ids are the same whatever the partitioning.
-    """
-    return with_dense_index(df, [F.col(c).asc_nulls_last() for c in columns], name)

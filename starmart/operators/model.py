@@ -42,9 +42,10 @@ def distinct_dimension(
     return with_dense_index(projected, [F.col(n).asc_nulls_last() for n in names], id_col)
 
 
-def smallest_per_key(df: DataFrame, key: str, value: str, alias: str | None = None) -> DataFrame:
-    """One row per key with the smallest non-null value in binary order (NULL if all NULL)."""
-    return df.groupBy(key).agg(F.min(value).alias(alias or value))
+def one_row_per_key(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The row of each key whose ``columns``, compared in turn, are smallest; NULL counts as largest."""
+    ranked = F.struct(*[part for c in columns for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c).alias(c))])
+    return df.groupBy(key).agg(F.min(ranked).alias("__row")).select(key, *[F.col("__row")[c].alias(c) for c in columns])
 
 
 def canonicalize(df: DataFrame, key: str, value: str) -> DataFrame:

@@ -90,20 +90,3 @@ def top_per_group(
 
 
 ROLLUP_LEVELS = {0: 0, 1: 1, 3: 2, 7: 3}
-
-
-def grouping_sets_counts(
-    df: DataFrame,
-    dims: Sequence[str],
-    kind: str,
-    aggregates: Sequence[Column],
-    level_name: str,
-) -> DataFrame:
-    """``rollup`` or ``cube`` over ``dims`` with the grouping id as ``level_name``.
-
-    Spark's ``grouping_id()`` sets bit i when the i-th (from the right) dimension is aggregated
-    away, so a rollup over (year, month, level) gives 0 for full detail, 1 without level, 3 for
-    year only and 7 for the grand total; ``rollup_levels`` maps these to 0..3.
-    """
-    grouped = df.rollup(*dims) if kind == "rollup" else df.cube(*dims)
-    return grouped.agg(*aggregates, F.grouping_id().alias(level_name))

@@ -1,8 +1,8 @@
 """Approximate aggregates: sketches that trade a bounded error for one cheap pass.
 
-``approx_count_distinct`` is a HyperLogLog++ sketch merged map-side, so a hot song or day costs a
-fixed-size sketch instead of a set of user ids; groups whose estimate is small are recounted
-exactly, since a sketch's relative error is worst on a handful of values.  ``percentile_approx`` is
+Distinct counts use HyperLogLog sketches merged map-side, so a hot song or day costs a sketch of fixed
+size instead of a set of user ids.  A sketch holds few values exactly and grows into registers, so small
+and large groups take the same path.  ``percentile_approx`` is
 a mergeable quantile summary with rank error 1/accuracy.
 """
 
@@ -14,54 +14,26 @@ from pyspark.sql import functions as F
 from starmart.functions.temporal import epoch_ms_to_date
 from starmart.plans.star import StarInputs
 
-# Relative standard deviations of the HyperLogLog sketches: each query's tolerance is at least
-# five standard deviations wide.
-LISTENERS_RSD = 0.02
-DAILY_USERS_RSD = 0.01
+SKETCH_BITS = 13  # log2 of a sketch's registers: a relative standard deviation of about 1 %
 QUANTILE_ACCURACY = 10_000
 
 
-# Below this estimate a group is counted exactly: a HyperLogLog sketch without a sparse mode can
-# merge two of a handful of values in one register, which is a large relative error.
-EXACT_BELOW = 10_000
+def distinct_estimate(df: DataFrame, group: str, value: str, name: str, bits: int = SKETCH_BITS) -> DataFrame:
+    """Estimated number of distinct non-null ``value`` per ``group``, in one aggregation pass."""
+    sketch = F.hll_sketch_agg(value, F.lit(bits))
+    return df.groupBy(group).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias(name))
 
 
-def distinct_estimate(df: DataFrame, group: str, value: str, rsd: float, name: str,
-                      exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct non-null ``value`` per ``group``: a sketch for large groups, exact for small ones.
-
-    One sketch pass gives every group an estimate; groups estimated under ``exact_below`` are
-    counted again exactly from their distinct (group, value) pairs, which are combined map-side,
-    so a hot group with few distinct values costs little and no group is gathered whole.
-    """
-    est = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("__est"))
-    small = est.where(F.col("__est") < exact_below).select(group)
-    exact = (
-        df.join(small, group, "left_semi")
-        .where(F.col(value).isNotNull())
-        .select(group, value)
-        .distinct()
-        .groupBy(group)
-        .agg(F.count(F.lit(1)).alias("__exact"))
-    )
-    return est.join(exact, group, "left").select(
-        group,
-        F.when(F.col("__est") < exact_below, F.coalesce(F.col("__exact"), F.lit(0)))
-        .otherwise(F.col("__est")).cast("double").alias(name),
-    )
-
-
-def approx_distinct_listeners(plays: DataFrame, rsd: float = LISTENERS_RSD) -> DataFrame:
+def approx_distinct_listeners(plays: DataFrame) -> DataFrame:
     """Estimated distinct listeners per song (0 when every play is anonymous)."""
-    return distinct_estimate(plays.where(F.col("song_id").isNotNull()), "song_id", "user_id",
-                             rsd, "listeners")
+    return distinct_estimate(plays.where(F.col("song_id").isNotNull()), "song_id", "user_id", "listeners")
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = DAILY_USERS_RSD) -> DataFrame:
+def approx_daily_active_users(events: DataFrame) -> DataFrame:
     """Estimated distinct users per UTC day of ts."""
     days = events.where(F.col("ts").isNotNull()).select(
         epoch_ms_to_date("ts").alias("day"), "userId")
-    return distinct_estimate(days, "day", "userId", rsd, "active_users")
+    return distinct_estimate(days, "day", "userId", "active_users")
 
 
 def approx_length_quantiles(events: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

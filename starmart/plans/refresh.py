@@ -33,10 +33,11 @@ from starmart.spec import (
 Hook = Callable[[str], None]
 
 # Physical layout of the star tables: the fact bucketed and sorted on its key, the dimensions
-# range-partitioned and sorted on their sort keys.
+# range-partitioned and sorted on their sort keys.  The users' ranges end on the row id, so the many rows
+# of one busy user can be split.
 LAYOUT = {
     "songplays": {"bucket_by": "songplay_id", "sort_by": SONGPLAYS.sort_key},
-    "users": {"range_sort": USERS.sort_key},
+    "users": {"range_sort": (*USERS.sort_key, "id")},
     "songs": {"range_sort": SONGS.sort_key},
     "artists": {"range_sort": ARTISTS.sort_key},
     "time": {"range_sort": TIME.sort_key},
@@ -57,6 +58,11 @@ def stage_sources(spark: SparkSession, source_dir: str, wh: Warehouse,
 def stage_inputs(log: DataFrame, song_files: DataFrame, paths: list[str], wh: Warehouse,
                  before_write: Hook = _noop) -> tuple[DataFrame, DataFrame]:
     """Parse each source once into a table; publish staging and quarantine from it."""
+    return (stage_log(log, paths, wh, before_write), stage_catalog(song_files, wh, before_write))
+
+
+def stage_log(log: DataFrame, paths: list[str], wh: Warehouse, before_write: Hook = _noop) -> DataFrame:
+    """Write the event staging table and the refused log lines; return the staged events."""
     before_write("parsed_log_lines")
     parsed = wh.replace("parsed_log_lines", parse_log_lines(log, paths))
     staged = parsed.where(F.col("load_status") == "staged").select(
@@ -68,6 +74,11 @@ def stage_inputs(log: DataFrame, song_files: DataFrame, paths: list[str], wh: Wa
     before_write("event_log_rejects")
     wh.replace("event_log_rejects", parsed.where(~F.col("load_status").isin("staged", "blank"))
                .select("file_path", "line_no", F.col("load_status").alias("reason")))
+    return events
+
+
+def stage_catalog(song_files: DataFrame, wh: Warehouse, before_write: Hook = _noop) -> DataFrame:
+    """Write the song staging table and the refused catalog files; return the staged songs."""
     before_write("parsed_song_files")
     songs_parsed = wh.replace("parsed_song_files", parse_song_bodies(song_files))
     before_write("staging_songs_table")
@@ -77,7 +88,7 @@ def stage_inputs(log: DataFrame, song_files: DataFrame, paths: list[str], wh: Wa
     before_write("song_file_rejects")
     wh.replace("song_file_rejects", songs_parsed.where(F.col("load_status") != "staged")
                .select("file_path", F.col("load_status").alias("reason")))
-    return events, songs
+    return songs
 
 
 def refresh_star(spark: SparkSession, source_dir: str, database: str = "music_star",

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.temporal import calendar_fields, epoch_ms_to_second
-from starmart.operators.model import canonicalize, distinct_dimension, equi_join
+from starmart.operators.model import canonicalize, distinct_dimension, equi_join, one_row_per_key
 from starmart.operators.quality import require_not_null
 from starmart.operators.reports import count_rows, count_then_join, top_n
 from starmart.plans import inputs
@@ -117,7 +117,8 @@ def build_users_dedup(events: DataFrame) -> DataFrame:
         "gender",
         "level",
     )
-    canon = canonicalize(known, "user_id", "level")
+    # Distinct tuples first, so the join back carries users instead of events.
+    canon = canonicalize(known.distinct(), "user_id", "level")
     return distinct_dimension(
         canon, [(c, c) for c in ("user_id", "first_name", "last_name", "gender", "level")]
     )
@@ -144,6 +145,19 @@ def build_artists_dedup(songs: DataFrame) -> DataFrame:
     return distinct_dimension(canon, _ARTIST_COLUMNS)
 
 
+def build_songs_unique(songs: DataFrame) -> DataFrame:
+    """Exactly one row per song_id, so that joining plays to songs counts each play once."""
+    rows = one_row_per_key(songs, "song_id", ("title", "artist_id", "year", "duration"))
+    return distinct_dimension(rows, [(c, c) for c in rows.columns])
+
+
+def build_artists_unique(songs: DataFrame) -> DataFrame:
+    """Exactly one row per artist_id; a NULL artist_id fails the job."""
+    checked = require_not_null(songs, "artists", ["artist_id"])
+    rows = one_row_per_key(checked, "artist_id", [source for _, source in _ARTIST_COLUMNS[1:]])
+    return distinct_dimension(rows, _ARTIST_COLUMNS)
+
+
 # ---------------------------------------------------------------------------------------------
 # Reports over the star
 # ---------------------------------------------------------------------------------------------
@@ -223,41 +237,6 @@ class StarInputs:
         return build_songplays(self.events_unnumbered(), self.songs(), with_id=False)
 
 
-def build_songplays_job(spark, source_dir):
-    return StarInputs(spark, source_dir).songplays()
-
-
-def build_users_job(spark, source_dir):
-    return build_users(StarInputs(spark, source_dir).events())
-
-
-def build_songs_job(spark, source_dir):
-    return build_songs(StarInputs(spark, source_dir).songs())
-
-
-def build_artists_job(spark, source_dir):
-    return build_artists(StarInputs(spark, source_dir).songs())
-
-
-def build_time_job(spark, source_dir):
-    return build_time(StarInputs(spark, source_dir).plays())
-
-
-def build_users_dedup_job(spark, source_dir):
-    # Sorted on the user id as the dimension is laid out (a range-partitioned sort).
-    return build_users_dedup(StarInputs(spark, source_dir).events_unnumbered()).orderBy(
-        F.col("user_id").asc_nulls_last(), "id")
-
-
-def build_songs_dedup_job(spark, source_dir):
-    return build_songs_dedup(StarInputs(spark, source_dir).songs())
-
-
-def build_artists_dedup_job(spark, source_dir):
-    return build_artists_dedup(StarInputs(spark, source_dir).songs()).orderBy(
-        F.col("artist_id").asc_nulls_last(), F.col("name").asc_nulls_last(), "id")
-
-
 def top_songs_job(spark, source_dir):
     s = StarInputs(spark, source_dir)
     return top_songs(s.plays(), build_songs(s.songs(), with_id=False))
@@ -379,7 +358,8 @@ def cube_plays(plays_time: DataFrame) -> DataFrame:
 def _plays_time(spark, source_dir):
     s = StarInputs(spark, source_dir)
     plays = s.songplays()
-    return plays_join_time(plays, build_time(plays))
+    # The join keeps plays with a start time only; the time table refuses the others.
+    return plays_join_time(plays, build_time(plays.where(F.col("start_time").isNotNull())))
 
 
 def plays_join_songs_job(spark, source_dir):
@@ -431,17 +411,9 @@ def plays_by_hour_weekday_job(spark, source_dir):
 
 
 # ---------------------------------------------------------------------------------------------
-# Staging loads as jobs
+# Refused inputs
 # ---------------------------------------------------------------------------------------------
 
-# Catalog folders loaded by the partial song load unless others are given.
-DEFAULT_SONG_PREFIXES = ("song-data/A/B/", "song-data/B/B/")
-
-
-def stage_event_logs_job(spark, source_dir):
-    return StarInputs(spark, source_dir).events()
-
-
 def event_log_rejects_job(spark, source_dir):
     from starmart.sources.event_log import event_rejects
 
@@ -449,22 +421,7 @@ def event_log_rejects_job(spark, source_dir):
     return event_rejects(s.log(), s.paths)
 
 
-def stage_song_files_job(spark, source_dir):
-    return StarInputs(spark, source_dir).songs()
-
-
 def song_file_rejects_job(spark, source_dir):
     from starmart.sources.song_files import song_rejects
 
     return song_rejects(inputs.song_files(spark, source_dir))
-
-
-def stage_song_subfolders(spark, source_dir, prefixes=DEFAULT_SONG_PREFIXES):
-    """Stage only the catalog files under the given folder prefixes."""
-    from starmart.sources.song_files import select_prefixes
-
-    return stage_songs(select_prefixes(inputs.song_files(spark, source_dir), prefixes))
-
-
-def stage_song_subfolders_job(spark, source_dir):
-    return stage_song_subfolders(spark, source_dir)

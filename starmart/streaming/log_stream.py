@@ -23,6 +23,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,9 @@ def _read_batches(spark: SparkSession, out_dir: str, name: str) -> DataFrame | N
     path = _out(out_dir, name)
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:  # before the first batch there is no table yet
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

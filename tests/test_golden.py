@@ -11,7 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import refresh, star
+from starmart.plans import refresh, builds, star
 from starmart.sources.event_log import stage_events
 from starmart.sources.song_files import stage_songs
 
@@ -72,7 +72,7 @@ def rows(df, *cols):
 
 
 def test_songplays(spark, golden):
-    got = rows(star.build_songplays_job(spark, golden), "songplay_id", "start_time", "user_id",
+    got = rows(builds.build_songplays_job(spark, golden), "songplay_id", "start_time", "user_id",
                "level", "song_id", "artist_id")
     t = dt.datetime
     assert got == sorted([
@@ -87,7 +87,7 @@ def test_songplays(spark, golden):
 
 
 def test_time_dimension(spark, golden):
-    got = rows(star.build_time_job(spark, golden), "*")
+    got = rows(builds.build_time_job(spark, golden), "*")
     t = dt.datetime
     assert got == [
         (t(2018, 11, 4, 2, 30), 2, 4, 44, 11, 2018, 0),
@@ -105,10 +105,10 @@ def test_counts(spark, golden):
 
 
 def test_dedup_variants(spark, golden):
-    users = star.build_users_dedup_job(spark, golden)
+    users = builds.build_users_dedup_job(spark, golden)
     assert rows(users, "user_id", "level") == [(1, "free"), (2, "paid"), (3, "free")]
-    assert star.build_songs_dedup_job(spark, golden).count() == 7
-    assert star.build_artists_dedup_job(spark, golden).count() == 4
+    assert builds.build_songs_dedup_job(spark, golden).count() == 7
+    assert builds.build_artists_dedup_job(spark, golden).count() == 4
 
 
 def test_reports_in_order(spark, golden):

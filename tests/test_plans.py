@@ -4,6 +4,7 @@ and filters and column pruning reaching the Parquet scan."""
 import pytest
 
 from starmart.plans import activity, star
+from starmart.plans.star import StarInputs, build_users_dedup
 
 from .conftest import data_dir
 
@@ -18,8 +19,9 @@ def folder():
 
 
 def test_staging_and_fact_stay_on_the_jvm(spark, folder):
-    for job in (star.build_songplays_job, star.stage_event_logs_job, activity.sessionize_by_gap_job):
-        text = plan_of(job(spark, folder))
+    star_inputs = StarInputs(spark, folder)
+    for df in (star_inputs.songplays(), star_inputs.events(), activity.sessionize_by_gap_job(spark, folder)):
+        text = plan_of(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
@@ -31,9 +33,9 @@ def test_top_n_is_take_ordered(spark, folder):
 def test_no_window_gathers_a_whole_table(spark, folder):
     """The only single-partition exchange allowed feeds the running offsets of the dense ids,
     which hold one row per partition."""
-    for job in (activity.sessionize_by_gap_job, activity.user_level_changes_job,
-                star.build_users_dedup_job, activity.top_songs_per_month_job):
-        df = job(spark, folder)
+    for df in (activity.sessionize_by_gap_job(spark, folder), activity.user_level_changes_job(spark, folder),
+               build_users_dedup(StarInputs(spark, folder).events_unnumbered()),
+               activity.top_songs_per_month_job(spark, folder)):
         df.collect()
         lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
         for i, line in enumerate(lines):
