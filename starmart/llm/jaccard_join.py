@@ -243,13 +243,16 @@ def _open_pairs(spark: SparkSession, stars: DataFrame, parts: DataFrame, describ
     apart = (named.join(first_parts, "first", "left")
              .withColumn("apart", F.col("component") != F.coalesce("first_component", "first")))
     # The first node was compared with all others, so a cell is open if two others can be apart.
+    # Similar texts agree in many cells; of cells with the same members, one shows all of their pairs.
     cells = (apart.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("apart").alias("open"),
-                                       F.min("component").alias("a"), F.max("component").alias("b"))
-             .where("open and n > 1 and a <> b").select("cell", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
+                                       F.min("component").alias("a"), F.max("component").alias("b"),
+                                       F.bit_xor(F.xxhash64("node")).alias("x"),
+                                       F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
+             .where("open and n > 1 and a <> b").groupBy("n", "x", "y").agg(F.min("cell").alias("cell")).select("cell", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
     sketches = described.select("node", "n_shingles", "bits").where("size(cells) > 0")
-    members = named.select("cell", "node", "component").join(cells, "cell").join(
-        sketches.join(named.join(cells, "cell", "left_semi").select("node").distinct(), "node", "left_semi")
-        .dropDuplicates(["node"]), "node")
+    inside = named.select("cell", "node", "component").join(cells, "cell").checkpoint()
+    members = inside.join(sketches.join(inside.select("node").distinct(), "node", "left_semi")
+                          .dropDuplicates(["node"]), "node")
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     return (members.withColumn("block", block)
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
