@@ -1,4 +1,4 @@
-"""Connected components of a graph held as a table of links, by alternating star contractions."""
+"""Connected components of a graph held as a table of links, by pointer jumping."""
 
 from __future__ import annotations
 
@@ -8,35 +8,31 @@ from pyspark.sql import functions as F
 from starmart.session import checkpoint_dir
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hang every larger neighbour of a node on the node's smallest neighbour (or on itself)."""
-    both = links.union(links.select("b", "a")).toDF("a", "b")
-    least = both.groupBy("a").agg(F.min("b").alias("low"))
-    return (both.join(least, "a").where("b > a")
-            .select(F.col("b").alias("a"), F.least("a", "low").alias("b")))
+def _shortened(links: DataFrame) -> DataFrame:
+    """Hang every node, and all but the smallest of its parents, on the parent of its smallest parent.
 
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Hang a node and its smaller neighbours on the smallest of them."""
-    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = down.groupBy("a").agg(F.min("b").alias("low"))
-    moved = down.join(least, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return moved.union(least.select("a", F.col("low").alias("b")))
+    ``links`` lead from a node ``a`` to smaller ones ``b``.  The parent of a root is the root itself.
+    """
+    least = links.groupBy("a").agg(F.min("b").alias("low"))
+    hung = links.join(least, "a").select(F.when(F.col("b") > F.col("low"), F.col("b")).otherwise(F.col("a")).alias("a"), "low")
+    above = least.select(F.col("a").alias("low"), F.col("low").alias("above"))
+    return hung.join(above, "low", "left").select("a", F.coalesce("above", "low").alias("b")).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Component of every linked node: rows ``(node, component)``, the smallest node naming it.
 
     ``links`` has two columns of one ordered type; direction, repeats and links of a node to itself
-    do not matter, and rows with a null end are ignored.  Nodes without a link to another node are
-    absent from the result.  Only node pairs move between tasks, and no task gathers a component.
+    do not matter, and rows with a null end are ignored.  The smallest node of a component and nodes
+    without a link to another one are absent from the result.  Only node pairs move between tasks,
+    and no task gathers a component.
     """
     checkpoint_dir(links.sparkSession)
-    now = links.toDF("a", "b").where("a <> b").distinct().checkpoint()
+    now = links.toDF("a", "b").where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).checkpoint()
     seen = None
     while True:
         mark = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if mark == seen:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
         seen = mark
-        now = _small_star(_large_star(now).distinct()).distinct().checkpoint()
+        now = _shortened(now).checkpoint()
