@@ -34,6 +34,7 @@ CELLS = 64
 SHINGLES_PER_CELL = 5
 SKETCH_BITS = 1024
 BLOCK_ROWS = 8192  # nodes of one cell that are compared in one task
+MARK_BITS = 1 << 26  # bits that mark the texts to be read again: 8 MB, whatever the input
 
 _LIMITS = np.unique(np.ceil(2.0 ** (np.arange(80) / 2)).astype(np.int64))
 _MIDDLE = np.sqrt(_LIMITS[:-1] * _LIMITS[1:].astype(float))
@@ -176,12 +177,24 @@ def _within_bound(pairs: DataFrame, described: DataFrame) -> DataFrame:
     return pairs.join(other, "first").join(sketches, "node").where(7 * apart <= F.col("n") + F.col("m")).select("first", "node").distinct()
 
 
+def _marked(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose code meets a marked bit, which those of ``wanted`` all do; spares the others a shuffle."""
+    place = F.pmod("text_code", F.lit(MARK_BITS)) + 1
+    marks = (wanted.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+             .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("bigint")
+    return (texts.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "bucket")
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(texts.columns))
+
+
 def _sets_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Shingle sets ``(node, shingles)`` of all nodes that occur in ``pairs``, each from one text of its own."""
     ends = pairs.select(F.explode(F.array("first", "node")).alias("node")).distinct()
     wanted = nodes.join(ends, "node", "left_semi").select("sample.*")
-    same = texts["id"].eqNullSafe(wanted["id"]) & (texts["text_code"] == wanted["text_code"])
-    return (texts.join(wanted, same, "left_semi").select("text")
+    marked = _marked(texts, wanted)
+    same = marked["id"].eqNullSafe(wanted["id"]) & (marked["text_code"] == wanted["text_code"])
+    return (marked.join(wanted, same, "left_semi").select("text")
             .mapInArrow(_shingle_sets, "node bigint, shingles array<bigint>").checkpoint())
 
 
@@ -224,7 +237,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     open_pairs = _open_pairs(spark, stars, parts, described).join(pairs, ["first", "node"], "left_anti").checkpoint()
     if not open_pairs.isEmpty():
         rest = nodes.join(sets.select("node"), "node", "left_anti")  # few, as most nodes were compared before
-        parts = connected_components(links.union(_verified(open_pairs, sets.union(_sets_of(open_pairs, rest, texts)))))
+        more = _verified(open_pairs, sets.union(_sets_of(open_pairs, rest, texts)))
+        parts = connected_components(parts.union(more))
     found = described.select("id", "n_shingles", "node").join(parts, "node", "left")
     group = F.coalesce("component", "node")
     least = (found.where("n_shingles > 0").groupBy(group.alias("component"))
