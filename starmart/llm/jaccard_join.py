@@ -194,7 +194,8 @@ def _sets_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = nodes.join(ends, "node", "left_semi").select("sample.*")
     marked = _marked(texts, wanted)
     same = marked["id"].eqNullSafe(wanted["id"]) & (marked["text_code"] == wanted["text_code"])
-    return (marked.join(wanted, same, "left_semi").select("text")
+    # An inner join, as a semi-join would be moved below the marks.
+    return (marked.join(wanted, same).select("text")
             .mapInArrow(_shingle_sets, "node bigint, shingles array<bigint>").checkpoint())
 
 
