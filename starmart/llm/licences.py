@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import checkpoint_dir
+
 MIN_COSINE = 0.4
 NOTICE = r"(?i)licen[sc]|copyright|spdx|permission is hereby|redistribution"
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-].*)?$"
@@ -62,9 +64,10 @@ def scan_licences(files: DataFrame, path_column: str = "path", text_column: str
     all three are null where no licence is stated.  Null texts carry no notice, a null path inherits
     nothing, and rows with one path share the best notice among them.
     """
+    checkpoint_dir(files.sparkSession)
     paths = files.select(F.col(path_column).alias("path"))
     lines = files.select(F.col(path_column).alias("path"), F.explode(F.filter(
-        F.split(text_column, "\n"), lambda line: line.rlike(NOTICE))).alias("line"))
+        F.split(text_column, "\n"), lambda line: line.rlike(NOTICE))).alias("line")).checkpoint()
     own = (lines.join(match_notices(lines.select("line")), "line").where("path is not null").groupBy("path")
            .agg(F.max(F.struct("cosine", "licence")).alias("own")))
     folder = F.regexp_extract("path", "^(.*)/[^/]*$", 1)
