@@ -37,8 +37,8 @@ def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
-    return pack_documents(docs)
+    """Pack the documents into training sequences, token ids included."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [
