@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import remove_leaked
 from starmart.llm.jaccard_join import near_duplicate_groups
@@ -13,17 +14,24 @@ from starmart.llm.personal_data import mask_personal_data
 from starmart.llm.quality import keep_good
 from starmart.session import checkpoint_dir
 
+ROW = "row_id"  # names a row where doc_id is null or shared; written with the rows, so that retries keep it
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that no quality rule rejects; empty texts go."""
-    return keep_good(docs)
+    """Keep the documents that no quality rule rejects, and number them; empty texts go."""
+    return keep_good(docs).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group; repeated rows count once."""
-    groups = near_duplicate_groups(docs)
-    first = groups.where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of every near-duplicate group, that with the smallest id; rows without an id come last.
+
+    Documents are told apart by their row number, so different texts with one id, or without any, all stay.
+    """
+    groups = near_duplicate_groups(docs.select(ROW, "text"), ROW)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = (docs.select("doc_id", ROW).join(groups, ROW).groupBy("component_id")
+             .agg(F.min(order).alias("first")).select(f"first.{ROW}"))
+    return docs.join(first, ROW, "left_semi").drop(ROW)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
