@@ -3,7 +3,9 @@
 The network sees the two words before and the two words after a masked word, adds up their vectors,
 and predicts the word in two steps: first its group of 64 words of similar frequency, then the word
 within the group.  Frequent words of the corpus have a number of their own, the others share numbers by
-hash.  The sum of the conditional log-probabilities of all words is the text's pseudo-log-likelihood.
+hash.  A word that shares its number has that number's probability times its own share of the number's
+occurrences in the corpus, so the network stays small while every word of the corpus counts.  The sum of
+the conditional log-probabilities of all words is the text's pseudo-log-likelihood.
 
 Training runs where the texts are: every task passes over its own documents with numpy, starting from
 the same network, and the networks are then averaged, once per round.
@@ -16,20 +18,24 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.words import text_slices, word_hashes
+from starmart.session import checkpoint_dir
 
 GROUP = 64
 WORDS = GROUP * GROUP  # word numbers, of which the first FREQUENT belong to one word each
 FREQUENT = 3072
+SHARED = WORDS - FREQUENT
 WIDTH = 16
 SIDES = (-2, -1, 1, 2)
 STRIDE = 16  # each round trains on another one of so many consecutive words of every text
 ROUNDS = 2
-STEP_WORDS = 4096
+STEP_WORDS = 1024
 CHUNKS = 256
+BUCKET_WORDS = 1 << 20  # occurrences of words with shared numbers that one task counts at a time
 
 _SHAPES = [(len(SIDES), WORDS + 1, WIDTH), (WIDTH, GROUP), (GROUP,), (GROUP, WIDTH), (WIDTH, GROUP), (GROUP, GROUP)]
 
@@ -45,10 +51,10 @@ def _views(weights: np.ndarray) -> list[np.ndarray]:
     return [part.reshape(shape) for part, shape in zip(np.split(weights, cuts), _SHAPES)]
 
 
-def word_numbers(texts: pa.Array, frequent: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Number of every word, the numbers around it (``WORDS`` outside the text), and words per text."""
+def word_numbers(texts: pa.Array, frequent: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and number of every word, the numbers around it (``WORDS`` outside the text), and words per text."""
     words, counts = word_hashes(texts)
-    number = FREQUENT + (words % np.uint64(WORDS - FREQUENT)).astype(np.int64)
+    number = FREQUENT + (words % np.uint64(SHARED)).astype(np.int64)
     if len(frequent) and len(words):
         place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
         number = np.where(frequent[place] == words, ranks[place], number)
@@ -57,26 +63,33 @@ def word_numbers(texts: pa.Array, frequent: np.ndarray, ranks: np.ndarray) -> tu
     for k, side in enumerate(SIDES):
         to, of = (slice(side, None), slice(None, -side)) if side > 0 else (slice(None, side), slice(-side, None))
         around[k, of] = np.where(text[to] == text[of], number[to], WORDS)
-    return number, around, counts
+    return words, number, around, counts
+
+
+def _lowered(x: np.ndarray) -> np.ndarray:
+    """``x`` less its maximum, or that of each row where one maximum would let other rows vanish in ``exp``."""
+    top = x.max()
+    return x - (top if top - x.min() < 80 else x.max(axis=1, keepdims=True))
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
+    x = np.exp(_lowered(x))
+    return x * (1 / (x @ np.ones(x.shape[1], np.float32)))[:, None]
 
 
 def log_chances(weights: np.ndarray, number: np.ndarray, around: np.ndarray) -> np.ndarray:
-    """Log-probability of every word given the words around it."""
+    """Log-probability of every number given the numbers around it."""
     vectors, to_group, group_bias, shift, to_word, word_bias = _views(weights)
-    out = np.empty(len(number), np.float32)
+    out, ones = np.empty(len(number), np.float32), np.ones(GROUP, np.float32)
     for a in range(0, len(number), STEP_WORDS):
         group, word = np.divmod(number[a : a + STEP_WORDS], GROUP)
-        hidden = np.tanh(sum(v[i] for v, i in zip(vectors, around[:, a : a + STEP_WORDS])))
+        hidden = np.tanh(sum(v.take(i, axis=0) for v, i in zip(vectors, around[:, a : a + STEP_WORDS])))
         rows = np.arange(len(group))
         total = np.zeros(len(group), np.float32)
-        for logits, target in ((hidden @ to_group + group_bias, group), ((hidden + shift[group]) @ to_word + word_bias[group], word)):
-            logits -= logits.max(axis=1, keepdims=True)
-            total += logits[rows, target] - np.log(np.exp(logits).sum(axis=1))
+        for logits, target in ((hidden @ to_group + group_bias, group),
+                               ((hidden + shift.take(group, axis=0)) @ to_word + word_bias.take(group, axis=0), word)):
+            logits = _lowered(logits)
+            total += logits[rows, target] - np.log(np.exp(logits) @ ones)
         out[a : a + STEP_WORDS] = total
     return out
 
@@ -118,12 +131,17 @@ def _average(parts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"chunk": parts["chunk"][:1], "weights": [mean.tobytes()]})
 
 
-def fit_masked_model(docs: DataFrame, text_column: str = "text") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted hashes of the frequent words, their numbers, and the trained weights."""
+def fit_masked_model(docs: DataFrame, text_column: str = "text") -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of the frequent words, their numbers, the trained weights, and how often each shared number occurs."""
+    checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(text_column).alias("text"))
-    top = (texts.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow())
+    counts = texts.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     top_words = top["word"].to_numpy().view(np.uint64)
+    sums = counts.groupBy(F.pmod("word", F.lit(SHARED)).alias("number")).agg(F.sum("n").alias("n")).toArrow()
+    shared = np.zeros(SHARED, np.int64)
+    shared[sums["number"].to_numpy()] = sums["n"].to_numpy()
+    np.subtract.at(shared, (top_words % np.uint64(SHARED)).astype(np.int64), top["n"].to_numpy())
     ranks = np.argsort(top_words)
     frequent, weights = top_words[ranks], _new_weights()
     for turn in range(ROUNDS):
@@ -132,11 +150,11 @@ def fit_masked_model(docs: DataFrame, text_column: str = "text") -> tuple[np.nda
         def train(batches: Iterator[pa.RecordBatch], turn: int = turn, start=start) -> Iterator[pa.RecordBatch]:
             own, speed, trained = start.value.copy(), np.full(len(start.value), 1e-8, np.float32), 0
             for batch in text_slices(batches):
-                number, around, _ = word_numbers(batch.column("text"), frequent, ranks)
+                _, number, around, _ = word_numbers(batch.column("text"), frequent, ranks)
                 chosen = np.arange(turn * STRIDE // ROUNDS, len(number), STRIDE)
                 np.random.default_rng(trained).shuffle(chosen)
-                for a in range(0, len(chosen), STEP_WORDS // 4):
-                    at = chosen[a : a + STEP_WORDS // 4]
+                for a in range(0, len(chosen), STEP_WORDS):
+                    at = chosen[a : a + STEP_WORDS]
                     train_step(own, speed, number[at], around[:, at])
                 trained += len(chosen)
             if trained:
@@ -147,7 +165,44 @@ def fit_masked_model(docs: DataFrame, text_column: str = "text") -> tuple[np.nda
                 .groupBy("chunk").applyInPandas(_average, "chunk int, weights binary").orderBy("chunk").collect())
         if mean:
             weights = np.concatenate([np.frombuffer(row.weights, np.float32) for row in mean])
-    return frequent, ranks, weights
+    return frequent, ranks, weights, shared
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers that the binary values of a column hold, one value after the other."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _with_shares(rows: pa.Table, shared: np.ndarray) -> pa.Table:
+    """Replace the words of one bucket by the sums of their log-shares in each text.
+
+    The bucket holds all occurrences of its words in the corpus.  Every shared number keeps one more
+    occurrence in reserve for words that the corpus lacks.
+    """
+    words, times = _joined(rows["words"], np.uint64), _joined(rows["times"], np.int32)
+    _, place = np.unique(words, return_inverse=True)
+    found = np.bincount(place, weights=times)
+    share = np.log(found[place] / (shared[(words % np.uint64(SHARED)).astype(np.int64)] + 1))
+    places, sums, done = [], [], 0
+    for size, texts, own in zip(rows["words"].to_pylist(), rows["places"].to_pylist(), rows["sums"].to_pylist()):
+        part = slice(done, done + len(size) // 8)
+        done = part.stop
+        if len(size):
+            in_text = np.bincount(np.frombuffer(texts, np.int32), weights=np.repeat(share[part], times[part]))
+            kept = np.flatnonzero(in_text)
+            texts, own = kept.astype(np.int32).tobytes(), in_text[kept].tobytes()
+        places.append(texts)
+        sums.append(own)
+    return pa.table({"slice": rows["slice"], "ids": rows["ids"], "n_words": rows["n_words"],
+                     "places": pa.array(places, pa.binary()), "sums": pa.array(sums, pa.binary())})
+
+
+def _summed(rows: pa.Table) -> pa.Table:
+    """The texts of one slice with the sums of all buckets."""
+    n_words = _joined(rows["n_words"], np.int64)
+    total = np.bincount(_joined(rows["places"], np.int32), weights=_joined(rows["sums"], np.float64), minlength=len(n_words))
+    return pa.table({"id": pa.chunked_array([c.flatten() for c in rows["ids"].chunks], rows["ids"].type.value_type),
+                     "n_words": n_words, "log_likelihood": total})
 
 
 def score_pseudo_likelihood(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -155,21 +210,42 @@ def score_pseudo_likelihood(docs: DataFrame, id_column: str = "doc_id", text_col
 
     Rows ``(<id_column>, n_words, log_likelihood, per_word)``; a text without words, or a null one, has
     the likelihood 0 and a null ``per_word``.  Repeated rows and null ids are scored as they come.
+    ``docs`` must give its rows in the same order whenever it is read, as a stored table does.
     """
-    model = docs.sparkSession.sparkContext.broadcast(fit_masked_model(docs, text_column))
+    fitted = fit_masked_model(docs, text_column)
+    model, shared = docs.sparkSession.sparkContext.broadcast(fitted[:3]), fitted[3]
+    buckets = 1 + int(shared.sum()) // BUCKET_WORDS
+    kind = docs.schema[id_column].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, ranks, weights = model.value
-        for batch in text_slices(batches):
-            number, around, counts = word_numbers(batch.column("text"), frequent, ranks)
+        for at, batch in enumerate(text_slices(batches, max_bytes=1 << 24), TaskContext.get().partitionId() << 32):
+            words, number, around, counts = word_numbers(batch.column("text"), frequent, ranks)
             sums = np.concatenate([[0.0], np.cumsum(log_chances(weights, number, around), dtype=float)])
             ends = np.cumsum(counts)
-            yield pa.record_batch([batch.column("id"), pa.array(counts, pa.int64()), pa.array(sums[ends] - sums[ends - counts])],
-                                  ["id", "n_words", "log_likelihood"])
-
-    kind = docs.schema[id_column].dataType.simpleString()
+            rare = np.flatnonzero(number >= FREQUENT)
+            rare = rare[np.argsort(words[rare])]
+            text = np.searchsorted(ends, rare, "right").astype(np.int32)
+            word, first, times = np.unique(words[rare], return_index=True, return_counts=True)
+            bucket = ((word >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            used, cuts = np.unique(bucket, return_index=True)
+            cuts, first = np.append(cuts, len(word)), np.append(first, len(rare))
+            spans = list(zip(cuts[:-1], cuts[1:]))
+            ids = pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch.column("id"))
+            yield pa.record_batch({
+                "slice": pa.array([at] * (len(used) + 1), pa.int64()), "bucket": pa.array([at % buckets, *used], pa.int64()),
+                "ids": pa.concat_arrays([ids, pa.nulls(len(used), ids.type)]),
+                "n_words": pa.array([counts.astype(np.int64).tobytes()] + [b""] * len(used), pa.binary()),
+                "words": pa.array([b""] + [word[a:b].tobytes() for a, b in spans], pa.binary()),
+                "times": pa.array([b""] + [times[a:b].astype(np.int32).tobytes() for a, b in spans], pa.binary()),
+                "places": pa.array([np.arange(len(batch), dtype=np.int32).tobytes()] + [text[first[a]:first[b]].tobytes() for a, b in spans], pa.binary()),
+                "sums": pa.array([(sums[ends] - sums[ends - counts]).tobytes()] + [b""] * len(used), pa.binary())})
+
+    parts = f"slice bigint, ids array<{kind}>, n_words binary, places binary, sums binary"
     return (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-            .mapInArrow(score, f"id {kind}, n_words bigint, log_likelihood double")
+            .mapInArrow(score, f"slice bigint, bucket bigint, ids array<{kind}>, n_words binary, words binary, times binary, places binary, sums binary")
+            .groupBy("bucket").applyInArrow(lambda rows: _with_shares(rows, shared), parts)
+            .groupBy("slice").applyInArrow(_summed, f"id {kind}, n_words bigint, log_likelihood double")
             .select(F.col("id").alias(id_column), "n_words", "log_likelihood",
                     F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")).alias("per_word")))
 

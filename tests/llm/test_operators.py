@@ -5,9 +5,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starmart.llm import decontamination, jaccard_join, licences, packing, personal_data, pseudo_likelihood, quality, sharding, toxicity, warc
+from starmart.llm.words import word_hashes
 
 WORDS = [f"word{i}" for i in range(400)]
 PROSE = " ".join(WORDS[:120])
@@ -112,6 +114,18 @@ def test_masked_model_prefers_the_order_it_learned(spark):
     assert found[0].per_word > found[100].per_word and found[101].per_word is None
 
 
+def test_rare_words_weigh_by_their_own_counts(spark):
+    hashes = word_hashes(pa.array([" ".join(f"rare{i}" for i in range(1100))]))[0] % np.uint64(pseudo_likelihood.SHARED)
+    same = next(np.flatnonzero(hashes == h) for h in hashes if (hashes == h).sum() > 1)
+    once, often = f"rare{same[0]}", f"rare{same[1]}"
+    frequent = " ".join(f"frequent{i}" for i in range(pseudo_likelihood.FREQUENT))
+    rows = [(i, frequent) for i in range(5)] + [(10, once), (11, often), (12, often), (None, often), (13, None)]
+    found = {r.doc_id: r for r in pseudo_likelihood.score_pseudo_likelihood(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert len(found) == 10 and found[13].n_words == 0 and found[13].log_likelihood == 0
+    assert found[11].log_likelihood == found[None].log_likelihood
+    assert abs(found[11].log_likelihood - found[10].log_likelihood - np.log(3)) < 1e-4
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = spark.createDataFrame([("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "print(1)"), ("a/c/LICENSE.txt", "Licensed under the Apache License, Version 2.0."),
                                    ("a/c/d/y.py", None), ("z.py", ""), (None, "text")], "path string, text string")
