@@ -8,7 +8,8 @@ occurrences in the corpus, so the network stays small while every word of the co
 the conditional log-probabilities of all words is the text's pseudo-log-likelihood.
 
 Training runs where the texts are: every task passes over its own documents with numpy, starting from
-the same network, and the networks are then averaged, once per round.
+the same network, and the networks are then averaged, once per round.  Each round takes its share of the
+texts, so that every word of the corpus is predicted once.
 """
 
 from __future__ import annotations
@@ -31,7 +32,6 @@ FREQUENT = 3072
 SHARED = WORDS - FREQUENT
 WIDTH = 16
 SIDES = (-2, -1, 1, 2)
-STRIDE = 16  # each round trains on another one of so many consecutive words of every text
 ROUNDS = 2
 STEP_WORDS = 1024
 CHUNKS = 256
@@ -67,14 +67,16 @@ def word_numbers(texts: pa.Array, frequent: np.ndarray, ranks: np.ndarray) -> tu
 
 
 def _lowered(x: np.ndarray) -> np.ndarray:
-    """``x`` less its maximum, or that of each row where one maximum would let other rows vanish in ``exp``."""
+    """Take its maximum from ``x``, or from each row its own where one maximum would let other rows vanish in ``exp``."""
     top = x.max()
-    return x - (top if top - x.min() < 80 else x.max(axis=1, keepdims=True))
+    x -= top if top - x.min() < 80 else x.max(axis=1, keepdims=True)
+    return x
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(_lowered(x))
-    return x * (1 / (x @ np.ones(x.shape[1], np.float32)))[:, None]
+    np.exp(_lowered(x), out=x)
+    x /= (x @ np.ones(x.shape[1], x.dtype))[:, None]
+    return x
 
 
 def log_chances(weights: np.ndarray, number: np.ndarray, around: np.ndarray) -> np.ndarray:
@@ -89,33 +91,48 @@ def log_chances(weights: np.ndarray, number: np.ndarray, around: np.ndarray) ->
         for logits, target in ((hidden @ to_group + group_bias, group),
                                ((hidden + shift.take(group, axis=0)) @ to_word + word_bias.take(group, axis=0), word)):
             logits = _lowered(logits)
-            total += logits[rows, target] - np.log(np.exp(logits) @ ones)
+            total += logits[rows, target]
+            total -= np.log(np.exp(logits, out=logits) @ ones)
         out[a : a + STEP_WORDS] = total
     return out
 
 
+def _row_sums(index: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of ``index``, and the sum of the rows of each; ``rows`` repeat as often as needed."""
+    order = np.argsort(index.astype(np.int16), kind="stable")
+    index = index[order]
+    starts = np.flatnonzero(np.concatenate([[True], index[1:] != index[:-1]]))
+    return index[starts], np.add.reduceat(rows.take(order % len(rows), axis=0), starts)
+
+
 def train_step(weights: np.ndarray, speed: np.ndarray, number: np.ndarray, around: np.ndarray, rate: float = 0.1) -> None:
-    """One Adagrad step on a group of words; ``speed`` sums the squared slopes so far."""
+    """One Adagrad step on a group of words; ``speed`` sums the squared slopes so far.
+
+    The vectors of words that do not occur have no slope and are left alone.
+    """
     vectors, to_group, group_bias, shift, to_word, word_bias = _views(weights)
-    slopes = np.zeros_like(weights)
-    d_vectors, d_to_group, d_group_bias, d_shift, d_to_word, d_word_bias = _views(slopes)
     group, word = np.divmod(number, GROUP)
     rows, n = np.arange(len(number)), np.float32(len(number))
-    hidden = np.tanh(sum(v[i] for v, i in zip(vectors, around)))
-    moved = hidden + shift[group]
-    d_group, d_word = _softmax(hidden @ to_group + group_bias), _softmax(moved @ to_word + word_bias[group])
+    hidden = np.tanh(sum(v.take(i, axis=0) for v, i in zip(vectors, around)))
+    moved = hidden + shift.take(group, axis=0)
+    d_group = _softmax(hidden @ to_group + group_bias)
+    d_word = _softmax(moved @ to_word + word_bias.take(group, axis=0))
     d_group[rows, group] -= 1
     d_word[rows, word] -= 1
-    d_to_group[:], d_group_bias[:] = hidden.T @ d_group, d_group.sum(axis=0)
-    d_to_word[:], d_moved = moved.T @ d_word, d_word @ to_word.T
-    np.add.at(d_word_bias, group, d_word)
-    np.add.at(d_shift, group, d_moved)
+    d_moved = d_word @ to_word.T
     d_hidden = (d_group @ to_group.T + d_moved) * (1 - hidden**2)
-    for d, i in zip(d_vectors, around):
-        np.add.at(d, i, d_hidden)
-    slopes /= n
-    speed += slopes**2
-    weights -= rate * slopes / (np.sqrt(speed) + 1e-6)
+    of_group = np.zeros((GROUP, len(number)), np.float32)
+    of_group[group, rows] = 1
+    dense = [hidden.T @ d_group, np.ones(len(number), np.float32) @ d_group, of_group @ d_moved, moved.T @ d_word, of_group @ d_word]
+
+    def move(part: np.ndarray, squares: np.ndarray, slopes: np.ndarray, at: np.ndarray | slice) -> None:
+        slopes = slopes / n
+        squares[at] += slopes**2
+        part[at] -= rate * slopes / (np.sqrt(squares[at]) + 1e-6)
+
+    at, slopes = _row_sums((around + np.arange(len(SIDES))[:, None] * (WORDS + 1)).ravel(), d_hidden)
+    move(vectors.reshape(-1, WIDTH), _views(speed)[0].reshape(-1, WIDTH), slopes, at)
+    move(weights[vectors.size :], speed[vectors.size :], np.concatenate([d.ravel() for d in dense]), slice(None))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,6 +141,23 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.view(np.int64), "n": n})
 
 
+def _train(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, ranks: np.ndarray, weights: np.ndarray, turn: int) -> Iterator[pa.RecordBatch]:
+    """Train on all words of every text whose turn it is; the network comes back in chunks."""
+    own, speed, trained, texts = weights.copy(), np.full(len(weights), 1e-8, np.float32), 0, 0
+    for batch in text_slices(batches):
+        chosen = np.arange((turn - texts) % ROUNDS, len(batch), ROUNDS)
+        texts += len(batch)
+        _, number, around, _ = word_numbers(batch.column("text").take(pa.array(chosen)), frequent, ranks)
+        order = np.random.default_rng(trained).permutation(len(number))
+        for a in range(0, len(order), STEP_WORDS):
+            at = order[a : a + STEP_WORDS]
+            train_step(own, speed, number[at], around[:, at])
+        trained += len(order)
+    if trained:
+        yield pa.record_batch({"chunk": pa.array(range(CHUNKS), pa.int32()), "n": pa.array([trained] * CHUNKS, pa.int64()),
+                               "weights": pa.array([c.tobytes() for c in np.array_split(own, CHUNKS)], pa.binary())})
+
+
 def _average(parts: pd.DataFrame) -> pd.DataFrame:
     """Mean of the networks of all tasks, weighted by the words they were trained on."""
     weights = np.stack([np.frombuffer(w, np.float32) for w in parts["weights"]])
@@ -148,18 +182,7 @@ def fit_masked_model(docs: DataFrame, text_column: str = "text") -> tuple[np.nda
         start = docs.sparkSession.sparkContext.broadcast(weights)
 
         def train(batches: Iterator[pa.RecordBatch], turn: int = turn, start=start) -> Iterator[pa.RecordBatch]:
-            own, speed, trained = start.value.copy(), np.full(len(start.value), 1e-8, np.float32), 0
-            for batch in text_slices(batches):
-                _, number, around, _ = word_numbers(batch.column("text"), frequent, ranks)
-                chosen = np.arange(turn * STRIDE // ROUNDS, len(number), STRIDE)
-                np.random.default_rng(trained).shuffle(chosen)
-                for a in range(0, len(chosen), STEP_WORDS):
-                    at = chosen[a : a + STEP_WORDS]
-                    train_step(own, speed, number[at], around[:, at])
-                trained += len(chosen)
-            if trained:
-                yield pa.record_batch({"chunk": pa.array(range(CHUNKS), pa.int32()), "n": pa.array([trained] * CHUNKS, pa.int64()),
-                                       "weights": pa.array([c.tobytes() for c in np.array_split(own, CHUNKS)], pa.binary())})
+            return _train(batches, frequent, ranks, start.value, turn)
 
         mean = (texts.mapInArrow(train, "chunk int, n bigint, weights binary")
                 .groupBy("chunk").applyInPandas(_average, "chunk int, weights binary").orderBy("chunk").collect())

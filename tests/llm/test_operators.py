@@ -114,6 +114,29 @@ def test_masked_model_prefers_the_order_it_learned(spark):
     assert found[0].per_word > found[100].per_word and found[101].per_word is None
 
 
+def test_every_word_is_a_training_target_once():
+    texts = ["one", "two words", None, *(" ".join(WORDS[i:i + 21]) for i in range(40))]
+    none = np.empty(0, np.uint64), np.empty(0, np.int64)
+    trained = [batch["n"][0].as_py() for turn in range(pseudo_likelihood.ROUNDS) for batch in pseudo_likelihood._train(
+        iter([pa.record_batch({"text": texts[:4]}), pa.record_batch({"text": texts[4:]})]), *none, pseudo_likelihood._new_weights(), turn)]
+    assert sum(trained) == sum(len((text or "").split()) for text in texts)
+
+
+def test_training_step_follows_the_slope_of_the_likelihood():
+    random = np.random.default_rng(1)
+    number, around = random.integers(0, 300, 50), random.integers(0, 300, (4, 50))
+    weights = pseudo_likelihood._new_weights().astype(np.float64)
+    moved, speed = weights.copy(), np.full(len(weights), 1e12)  # so large that every step is the slope, scaled by 1e-6
+    pseudo_likelihood.train_step(moved, speed, number, around, rate=1.0)
+    slopes = (weights - moved) * 1e6
+    for at in [*np.argsort(-abs(slopes))[:5], *random.choice(np.flatnonzero(slopes), 20)]:
+        up, down = weights.copy(), weights.copy()
+        up[at] += 1e-2
+        down[at] -= 1e-2
+        change = (pseudo_likelihood.log_chances(down, number, around).mean(dtype=float) - pseudo_likelihood.log_chances(up, number, around).mean(dtype=float)) / 2e-2
+        assert abs(change - slopes[at]) < 1e-3
+
+
 def test_rare_words_weigh_by_their_own_counts(spark):
     hashes = word_hashes(pa.array([" ".join(f"rare{i}" for i in range(1100))]))[0] % np.uint64(pseudo_likelihood.SHARED)
     same = next(np.flatnonzero(hashes == h) for h in hashes if (hashes == h).sum() > 1)
