@@ -22,7 +22,7 @@ _BYTE_CODES[65:91] = _BYTE_CODES[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE_CODES[_IS_SPACE] = 0
-_NO_LETTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+ASCII_SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15 | 5
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
@@ -77,7 +77,7 @@ def word_hashes(texts: pa.Array, bare: bool = False) -> tuple[np.ndarray, np.nda
     With ``bare``, ASCII punctuation separates words as white space does.
     """
     data, limits = text_bytes(texts)
-    first, end, counts = word_spans(data, limits, _NO_LETTER if bare else _IS_SPACE)
+    first, end, counts = word_spans(data, limits, ASCII_SEPARATORS if bare else _IS_SPACE)
     out = np.empty(len(first), np.uint64)
     i = 0
     while i < len(first):
