@@ -60,15 +60,24 @@ def converts(raw: Column, number: Column) -> Column:
     return ~_present(raw) | number.isNotNull()
 
 
-def source_token(source: Column, key: str, text: Column, any_case: bool = False) -> Column:
+def needs_type(text: Column) -> Column:
+    """Whether a text may stand for a number, an object or an array instead of a JSON string."""
+    return text.rlike(r"^[-0-9\[{]")
+
+
+def source_token(source: Column, key: str, text: Column, typed: Column, any_case: bool = False) -> Column:
     """How the value of ``key`` starts in the JSON source, if it is a number, an object or an array.
 
-    The JSON reader gives numbers in a form of its own and objects as text.  Quotes inside strings are
-    escaped, so a quoted key before a colon is a key.  NULL or empty for every other kind of value; only
-    texts that begin like a number or a bracket are looked up.
+    The JSON reader gives numbers in a form of its own and objects as text, so ``typed`` holds the same value read as a
+    variant, which tells its type.  NULL for every other kind of value, and where ``typed`` is NULL.  A number's
+    text is found by its key and its value; if a nested key of the same name holds an equal number written otherwise,
+    the first of the two forms is taken.
     """
-    pattern = rf'{"(?i)" if any_case else ""}"{re.escape(key)}"\s*:\s*([\[{{]|-?[0-9][0-9.eE+-]*)'
-    return F.when(text.rlike(r"^[-0-9\[{]"), F.regexp_extract(source, pattern, 1))
+    kind = F.schema_of_variant(typed)
+    pattern = rf'{"(?i)" if any_case else ""}"{re.escape(key)}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    same = F.filter(F.regexp_extract_all(source, F.lit(pattern), 1), lambda n: n.try_cast("double") == text.try_cast("double"))
+    return F.when(needs_type(text), F.when(kind.startswith("OBJECT"), "{").when(kind.startswith("ARRAY"), "[")
+                  .when(~kind.isin("STRING", "BOOLEAN", "VOID"), F.coalesce(F.try_element_at(same, F.lit(1)), text)))
 
 
 def to_string(text: Column, token: Column) -> tuple[Column, Column]:

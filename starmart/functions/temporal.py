@@ -12,6 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999  # the years 1 to 9999
+
+
+def _in_calendar(ts_ms: Column | str) -> Column:
+    """Epoch milliseconds as a long, NULL where they name no moment of the years 1 to 9999."""
+    ts_ms = (F.col(ts_ms) if isinstance(ts_ms, str) else ts_ms).cast("bigint")
+    return F.when(ts_ms.between(_FIRST_MS, _LAST_MS), ts_ms)
 
 
 def epoch_ms_to_second(ts_ms: Column | str) -> Column:
@@ -20,14 +27,13 @@ def epoch_ms_to_second(ts_ms: Column | str) -> Column:
     ``%`` keeps the sign of the dividend, so ``ts - ts % 1000`` drops the milliseconds toward zero
     (-1999 ms becomes -1 s, i.e. 1969-12-31 23:59:59).
     """
-    ts_ms = (F.col(ts_ms) if isinstance(ts_ms, str) else ts_ms).cast("bigint")
+    ts_ms = _in_calendar(ts_ms)
     return F.timestamp_add("MILLISECOND", ts_ms - ts_ms % F.lit(1000), F.expr(_EPOCH))
 
 
 def epoch_ms_to_timestamp(ts_ms: Column | str) -> Column:
     """Epoch milliseconds to a ``timestamp_ntz`` keeping the milliseconds."""
-    ts_ms = F.col(ts_ms) if isinstance(ts_ms, str) else ts_ms
-    return F.timestamp_add("MILLISECOND", ts_ms.cast("bigint"), F.expr(_EPOCH))
+    return F.timestamp_add("MILLISECOND", _in_calendar(ts_ms), F.expr(_EPOCH))
 
 
 def epoch_ms_to_date(ts_ms: Column | str) -> Column:

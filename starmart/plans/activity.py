@@ -7,7 +7,7 @@ user or song is combined map-side rather than gathered in one task.  Times are U
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.temporal import epoch_ms_to_date, epoch_ms_to_timestamp, iso_week_monday
@@ -61,25 +61,39 @@ def session_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def sessionize_by_gap(events: DataFrame, gap_ms: int = SESSION_GAP_MS,
-                      order: tuple = LOAD_ORDER) -> DataFrame:
-    """Sessions rebuilt from activity: a new session after more than ``gap_ms`` of silence.
+def active_stretches(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Events reduced to stretches of ``gap_ms`` of a user's time: ``(userId, first_ms, last_ms, events)``.
 
-    ``order`` is the tie-break after ts (the load order, equal to event_id order).
+    The events of a stretch always belong to one session, so only one row per user and active stretch has to be put
+    in order afterwards.
     """
-    rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).select(
-        "userId", "ts", *order
-    )
-    bucket = time_bucket(F.col("ts"))
-    sort = ["ts", *order]
-    prev = with_previous(rows, ["userId"], bucket, sort, ["ts"])
-    starts = prev.prev_ts.isNull() | ((F.col("ts") - F.col("prev_ts")) > F.lit(gap_ms))
-    numbered = running_count(prev, ["userId"], time_bucket(F.col("ts")), sort, starts, "session_no")
-    return numbered.groupBy(F.col("userId").alias("user_id"), "session_no").agg(
-        epoch_ms_to_timestamp(F.min("ts")).alias("session_start"),
-        epoch_ms_to_timestamp(F.max("ts")).alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-    )
+    return (events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
+            .groupBy("userId", F.floor(F.col("ts") / gap_ms).alias("stretch"))
+            .agg(F.min("ts").alias("first_ms"), F.max("ts").alias("last_ms"), F.count(F.lit(1)).alias("events")).drop("stretch"))
+
+
+def merge_spans(spans: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Join the spans of a user that lie at most ``gap_ms`` apart, and number the results from 1 by time.
+
+    A user's spans are at most as many as fit the time covered, however many events there are.
+    """
+    by_time = Window.partitionBy("userId").orderBy("first_ms", "last_ms")
+    reached = F.max("last_ms").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    starts = spans.withColumn("starts", F.when(F.col("first_ms") - reached <= gap_ms, 0).otherwise(1))
+    return (starts.withColumn("session_no", F.sum("starts").over(by_time.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+            .groupBy("userId", "session_no")
+            .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), F.sum("events").alias("events")))
+
+
+def as_sessions(spans: DataFrame) -> DataFrame:
+    """Numbered spans as a table of sessions."""
+    return spans.select(F.col("userId").alias("user_id"), "session_no", epoch_ms_to_timestamp("first_ms").alias("session_start"),
+                        epoch_ms_to_timestamp("last_ms").alias("session_end"), "events")
+
+
+def sessionize_by_gap(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessions rebuilt from activity: a new session after more than ``gap_ms`` of silence."""
+    return as_sessions(merge_spans(active_stretches(events, gap_ms), gap_ms))
 
 
 def _level_rows(events: DataFrame) -> DataFrame:
@@ -196,9 +210,7 @@ def page_counts_by_month(events: DataFrame) -> DataFrame:
 
 def late_log_rows(events_with_source: DataFrame) -> DataFrame:
     """Staged events filed under a later day than the UTC day of their ts."""
-    file_date = F.to_date(
-        F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})-[^/]*$", 1), "yyyy-MM-dd"
-    )
+    file_date = F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})-[^/]*$", 1).try_cast("date")
     rows = events_with_source.where(F.col("ts").isNotNull()).select(
         file_date.alias("file_date"), epoch_ms_to_date("ts").alias("__event_date")
     )
@@ -389,4 +401,5 @@ def weekly_song_trend_job(spark, source_dir):
 
 
 def artist_play_share_job(spark, source_dir):
-    return artist_play_share(StarInputs(spark, source_dir).plays())
+    plays = StarInputs(spark, source_dir).plays()
+    return artist_play_share(plays.select("artist_id").checkpoint())

@@ -21,6 +21,7 @@ from starmart.operators.model import canonicalize, distinct_dimension, equi_join
 from starmart.operators.quality import require_not_null
 from starmart.operators.reports import count_rows, count_then_join, top_n
 from starmart.plans import inputs
+from starmart.session import checkpoint_dir
 from starmart.sources.event_log import stage_events, staged_lines
 from starmart.sources.song_files import stage_songs
 
@@ -206,6 +207,7 @@ class StarInputs:
         self.source_dir = source_dir
         self._paths = None
         self._events = None
+        self._songs = None
 
     @property
     def paths(self) -> list[str]:
@@ -227,7 +229,11 @@ class StarInputs:
         return staged_lines(self.log(), self.paths)
 
     def songs(self) -> DataFrame:
-        return stage_songs(inputs.song_files(self.spark, self.source_dir))
+        """Staged songs, parsed once per instance."""
+        if self._songs is None:
+            checkpoint_dir(self.spark)
+            self._songs = stage_songs(inputs.song_files(self.spark, self.source_dir)).checkpoint()
+        return self._songs
 
     def songplays(self) -> DataFrame:
         return build_songplays(self.events(), self.songs())

@@ -15,8 +15,9 @@ Each line gets one status:
 Staged lines are numbered by ``event_id``, the 0-based rank of ``(landed_at, file_path, line_no)``.
 Repeated lines are staged each time; duplicates are a reporting concern, not a load concern.
 
-Every step is a per-row column expression on the JVM (one ``from_json`` per line), so the parse runs inside whole-stage code generation, scales with the number of input splits, and
-never falls back to Python.
+Every step is a per-row column expression on the JVM (one ``from_json`` for most lines), so the parse
+runs inside whole-stage code generation, scales with the number of input splits, and never falls back to
+Python.
 """
 
 from __future__ import annotations
@@ -26,13 +27,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructType, VariantType
 
 from starmart.functions.convert import (
-    STRICT_JSON, converts, fence, is_blank, is_single_json_object, numeric_value, over_byte_limit, source_token,
+    STRICT_JSON, converts, fence, is_blank, is_single_json_object, needs_type, numeric_value, over_byte_limit, source_token,
     to_string,
 )
 from starmart.operators.keys import with_dense_index
+from starmart.session import checkpoint_dir
 from starmart.spec import STAGING_EVENTS, TableSpec
 
 # Order of staged events, and the tie-break every per-user ordering uses after ts.
@@ -104,9 +106,15 @@ def parse_log_lines(
     # Step 2: read each numeric text and the source form of each other value once.
     numeric = [i for i, c in enumerate(targets) if c.type != "string"]
     strings = [i for i, c in enumerate(targets) if c.type == "string"]
+    # The few lines with a text that may not have been a JSON string are read again with their types.
+    types = StructType()
+    for key in dict.fromkeys(keys[i] for i in strings):
+        types = types.add(key, VariantType())
+    unsure = _any([F.coalesce(needs_type(F.col(f"__text{i}")), F.lit(False)) for i in strings])
+    raw = raw.withColumn("__typed", F.when(unsure, F.from_json("line", types, STRICT_JSON)))
     raw = raw.select(
         "*", *[numeric_value(F.col(f"__text{i}"), targets[i].type).alias(f"__num{i}") for i in numeric],
-        *[source_token(F.col("line"), keys[i], F.col(f"__text{i}")).alias(f"__token{i}") for i in strings])
+        *[source_token(F.col("line"), keys[i], F.col(f"__text{i}"), F.col("__typed")[keys[i]]).alias(f"__token{i}") for i in strings])
     # Step 3: per-value flags, each computed once.
     as_string = {i: to_string(F.col(f"__text{i}"), F.col(f"__token{i}")) for i in strings}
     flagged = raw.select(
@@ -176,7 +184,9 @@ def stage_events(
     first_id: int = 0,
 ) -> DataFrame:
     """The event staging table: staged lines numbered by ``event_id`` in load order."""
-    staged = staged_lines(log, json_paths)
+    checkpoint_dir(log.sparkSession)
+    # Ranking samples its input first, so the parsed lines are written before.
+    staged = staged_lines(log, json_paths).checkpoint()
     numbered = with_dense_index(staged, list(LOAD_ORDER), "event_id", start=first_id)
     names = STAGING_EVENTS.names
     if keep_source:

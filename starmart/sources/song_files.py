@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.convert import (
-    STRICT_JSON, converts, fence, is_single_json_object, numeric_value, over_byte_limit, source_token, to_string,
+    STRICT_JSON, converts, fence, is_single_json_object, needs_type, numeric_value, over_byte_limit, source_token, to_string,
 )
 from starmart.sources.event_log import spread_for_parsing
 from starmart.spec import STAGING_SONGS, TableSpec
@@ -48,20 +48,27 @@ def parse_song_bodies(files: DataFrame, spec: TableSpec = STAGING_SONGS) -> Data
         is_single_json_object(F.col("body"), F.col("__m").isNotNull()).alias("__object"),
     )
 
-    def lookup(name: str) -> Column:
-        folded = F.try_element_at(F.map_values(_entries_named(F.col("__m"), name)), F.lit(1))
-        return F.when(F.col("__mixed"), folded).otherwise(F.try_element_at("__m", F.lit(name)))
+    def lookup(name: str, values: str = "__m") -> Column:
+        folded = F.try_element_at(F.map_values(_entries_named(F.col(values), name)), F.lit(1))
+        return F.when(F.col("__mixed"), folded).otherwise(F.try_element_at(values, F.lit(name)))
 
     # Step 1: pick each column's text once (first key equal to the name ignoring case).
     raw = entries.select(
         "file_path",
         "body",
         "__object",
+        "__mixed",
         lookup("song_id").isNotNull().alias("__has_song_id"),
         *[lookup(c.name).alias(f"__raw{i}") for i, c in enumerate(spec.columns)],
     )
+    # The few files with a text that may not have been a JSON string are read again with their types.
+    unsure = F.lit(False)
+    for i, c in enumerate(spec.columns):
+        if c.type == "string":
+            unsure = unsure | F.coalesce(needs_type(F.col(f"__raw{i}")), F.lit(False))
+    raw = raw.withColumn("__typed", F.when(unsure, F.from_json("body", "map<string,variant>", STRICT_JSON)))
     raw = raw.select("*", *[
-        (source_token(F.col("body"), c.name, F.col(f"__raw{i}"), any_case=True) if c.type == "string"
+        (source_token(F.col("body"), c.name, F.col(f"__raw{i}"), lookup(c.name, "__typed"), any_case=True) if c.type == "string"
          else numeric_value(F.col(f"__raw{i}"), c.type)).alias(f"__read{i}") for i, c in enumerate(spec.columns)])
     # Step 2: convert each text once.
     values, oks, longs = [], [], []

@@ -13,9 +13,9 @@ Per micro-batch:
 * ``songplays`` - the batch's events matched to the staged catalog (fixed while streaming);
 * ``hourly``   - plays per (UTC hour of ts, userId) of the batch; the hourly result sums them, so a
   late row counts in the hour of its ts whenever its file lands;
-* ``sessions`` - the gap-based sessions of every user the batch touched, recomputed from all their
-  events so far; the latest batch touching a user holds that user's sessions, so late events
-  revise or merge sessions already reported.
+* ``sessions`` - the gap-based sessions of every user the batch touched: those held so far, extended
+  and joined by the new events.  The latest batch touching a user holds that user's sessions, so late
+  events revise sessions already reported, and earlier events are never read again.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.temporal import epoch_ms_to_timestamp
 from starmart.operators.keys import with_dense_index
-from starmart.plans.activity import sessionize_by_gap
+from starmart.plans.activity import active_stretches, as_sessions, merge_spans
 from starmart.plans.star import build_songplays
 from starmart.sources.event_log import LOAD_ORDER, parse_log_lines
 from starmart.spec import STAGING_EVENTS
@@ -93,19 +93,28 @@ class LogBatchWriter:
             self._write(plays.groupBy(hour.alias("window_start"), "userId").agg(
                 F.count(F.lit(1)).alias("plays")), "hourly", batch_id)
         if self.sessions:
-            touched = written.where(F.col("userId").isNotNull()).select("userId").distinct()
-            history = spark.read.parquet(_out(self.out_dir, "staged")).where(
-                F.col("batch_id") <= batch_id).join(touched, "userId", "left_semi")
-            self._write(sessionize_by_gap(history, order=("event_id",)), "sessions", batch_id)
+            self._write(self._revised_sessions(spark, active_stretches(written), batch_id), "sessions", batch_id)
+
+    def _revised_sessions(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> DataFrame:
+        """Sessions of every user of the batch: the ones held so far, joined with the new activity."""
+        held = _read_batches(spark, self.out_dir, "sessions")
+        if held is not None:
+            held = latest_sessions(held.where(F.col("batch_id") < batch_id))
+            fresh = fresh.unionByName(held.join(fresh.select("userId").distinct(), "userId", "left_semi").select(fresh.columns))
+        return merge_spans(fresh)
 
 
 def start_log_stream(spark: SparkSession, landing_dir: str, json_paths: Sequence[str],
                      out_dir: str, checkpoint: str, songs: DataFrame | None = None,
-                     sessions: bool = False, hourly: bool = False, files_per_batch: int = 64):
-    """Start the stream over ``landing_dir``; runs until the available files are processed."""
-    stream = (spark.readStream.schema(LOG_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing_dir))
+                     sessions: bool = False, hourly: bool = False, files_per_batch: int | None = None):
+    """Start the stream over ``landing_dir``; runs until the available files are processed.
+
+    One batch takes all files that have landed, or at most ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(LOG_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landing_dir)
     writer = LogBatchWriter(json_paths, out_dir, songs, sessions, hourly)
     return (stream.writeStream.foreachBatch(writer)
             .option("checkpointLocation", checkpoint)
@@ -128,9 +137,11 @@ def hourly_plays(spark: SparkSession, out_dir: str) -> DataFrame:
         F.count_distinct("userId").alias("listeners"))
 
 
+def latest_sessions(sessions: DataFrame) -> DataFrame:
+    """Of all written sessions, those of the latest batch that touched their user."""
+    latest = sessions.groupBy("userId").agg(F.max("batch_id").alias("batch_id"))
+    return sessions.join(latest, ["userId", "batch_id"], "left_semi")
+
+
 def current_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each user's sessions from the latest batch that touched the user."""
-    sess = spark.read.parquet(_out(out_dir, "sessions"))
-    latest = sess.groupBy(F.col("user_id").alias("__u")).agg(F.max("batch_id").alias("__b"))
-    return sess.join(latest, (sess.user_id == latest.__u) & (sess.batch_id == latest.__b)).select(
-        "user_id", "session_no", "session_start", "session_end", "events")
+    return as_sessions(latest_sessions(spark.read.parquet(_out(out_dir, "sessions"))))

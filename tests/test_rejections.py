@@ -135,3 +135,17 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
                    .select("start_time", F.hour("start_time")).collect())
     spark.conf.set("spark.sql.session.timeZone", zone)
     assert out[0] == out[1] == [(dt.datetime(2018, 12, 31, 23, 59, 59), 23)]
+
+
+def test_nested_keys_do_not_replace_values(spark):
+    # Made-up lines whose nested keys share a column's name.
+    lines = ['{"prev":{"song":5},"song":"12 Monkeys"}', '{"prev":{"song":{"a":1}},"song":"[live] x"}', '{"a":{"song":5},"song":7.50}']
+    assert [r["song"] for r in stage_events(log_of(spark, lines), PATHS).orderBy("event_id").collect()] == ["12 Monkeys", "[live] x", "7.50"]
+    files = spark.createDataFrame([("a", '{"x":{"title":5},"song_id":"S","TITLE":"12 Days"}')], "file_path string, body string")
+    assert stage_songs(files).first()["title"] == "12 Days"
+
+
+def test_a_time_beyond_the_calendar_gives_no_start_time(spark):
+    events = stage_events(log_of(spark, ['{"artist":"A","song":"T","ts":9223372036854775807}']), PATHS)
+    songs = stage_songs(spark.createDataFrame([("s", '{"song_id":"S","artist_name":"A","title":"T"}')], "file_path string, body string"))
+    assert build_songplays(events, songs).first()["start_time"] is None
