@@ -58,30 +58,27 @@ def with_previous(
     return out.drop(_B, "__first_in_bucket", "__carry")
 
 
-def running_count(
-    df: DataFrame,
-    keys: Sequence[str],
-    bucket: Column,
-    order: Sequence[str | Column],
-    flag: Column,
-    name: str,
-) -> DataFrame:
-    """Add ``name`` = number of rows with ``flag`` true up to and including this row, per key."""
+def running_sum(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[str | Column],
+                value: Column, name: str) -> DataFrame:
+    """Add ``name`` = sum of ``value`` up to and including this row, per key; ``df`` is read twice."""
     order_cols = _cols(order)
-    framed = df.withColumn(_B, bucket).withColumn("__flag", flag.cast("long"))
+    framed = df.withColumn(_B, bucket).withColumn("__value", value)
     w_in = (
         Window.partitionBy(*keys, _B)
         .orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    framed = framed.withColumn("__cum", F.sum("__flag").over(w_in))
-    totals = framed.groupBy(*keys, _B).agg(F.sum("__flag").alias("__n"))
+    totals = framed.groupBy(*keys, _B).agg(F.sum("__value").alias("__n"))
     w_b = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(*keys, _B, F.coalesce(F.sum("__n").over(w_b), F.lit(0)).alias("__pre"))
-    joined = framed.join(before, [*keys, _B])
-    return joined.withColumn(name, (F.col("__pre") + F.col("__cum")).cast("int")).drop(
-        _B, "__flag", "__cum", "__pre"
-    )
+    joined = framed.withColumn("__cum", F.sum("__value").over(w_in)).join(before, [*keys, _B])
+    return joined.withColumn(name, F.col("__pre") + F.col("__cum")).drop(_B, "__value", "__cum", "__pre")
+
+
+def running_count(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[str | Column],
+                  flag: Column, name: str) -> DataFrame:
+    """Add ``name`` = number of rows with ``flag`` true up to and including this row, per key."""
+    return running_sum(df, keys, bucket, order, flag.cast("long"), name).withColumn(name, F.col(name).cast("int"))
 
 
 def time_bucket(ts_ms: Column, width_ms: int = 600_000) -> Column:

@@ -8,13 +8,11 @@ count, so the comparison joins pairs, not raw events, and a hot song is combined
 
 from __future__ import annotations
 
-import unicodedata
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from starmart.functions.text import nfc, trimmed
 from starmart.operators.quality import duplicate_keys, violations
 from starmart.plans import inputs
 from starmart.plans.star import (
@@ -99,17 +97,11 @@ def unmatched_play_events(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf(StringType())
-def _nfc(texts: pd.Series) -> pd.Series:
-    """Unicode NFC form (Spark SQL has no built-in normaliser); applied to distinct pairs only."""
-    return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t))
-
-
 def _normalisers() -> dict[str, callable]:
     return {
         "letter_case": lambda c: F.lower(c),
-        "white_space": lambda c: F.regexp_replace(c, r"(?U)^\s+|\s+$", ""),
-        "unicode_form": lambda c: _nfc(c),
+        "white_space": trimmed,
+        "unicode_form": nfc,
     }
 
 
@@ -208,7 +200,8 @@ def unmatched_play_events_job(spark, source_dir):
 
 def near_miss_matches_job(spark, source_dir):
     s = StarInputs(spark, source_dir)
-    return near_miss_matches(s.events_unnumbered(), s.songs())
+    events = s.events_unnumbered().select("page", "artist", "song").checkpoint()  # every form reads them again
+    return near_miss_matches(events, s.songs())
 
 
 def ambiguous_event_matches_job(spark, source_dir):

@@ -107,3 +107,38 @@ class Warehouse:
         df.write.insertInto(self.qualified(name))
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         return self.table(name)
+
+    def rewrite(self, name: str, df: DataFrame, **layout) -> DataFrame:
+        """Overwrite the files of a table by ``df``, so that no row left out of ``df`` stays in them.
+
+        ``df`` may read the table: its rows are first written to a table of their own, from which ``finish_rewrite``
+        can complete the work if this run stops.  Readers should wait, as the overwrite is not atomic.
+        """
+        self.replace(self._kept(name), df, **layout)
+        return self.finish_rewrite(name)
+
+    def finish_rewrite(self, name: str) -> DataFrame | None:
+        """Overwrite a table by the rows that ``rewrite`` has set aside for it, if there are any."""
+        if not self.exists(self._kept(name)):
+            return None
+        self.table(self._kept(name)).write.insertInto(self.qualified(name), overwrite=True)
+        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        self.drop(self._kept(name))
+        return self.table(name)
+
+    def _kept(self, name: str) -> str:
+        return f"{name}__kept"
+
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Replace the partitions that ``df`` has rows for; all others keep their files.
+
+        ``df`` may read the table.  The table is created if it does not exist.
+        """
+        data = df.select(*[c for c in df.columns if c not in partition_by], *partition_by).repartition(*partition_by)
+        if self.exists(name):
+            data.write.insertInto(self.qualified(name), overwrite=True)
+            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        else:
+            (data.write.format("parquet").partitionBy(*partition_by).option("path", self._new_location(name))
+             .option("partitionOverwriteMode", "dynamic").saveAsTable(self.qualified(name)))
+        return self.table(name)
