@@ -14,7 +14,8 @@ cells.  Sketches are therefore joined on equal cells, within bands of similar se
    much are dropped, the others verified on their exact shingle sets;
 4. where that leaves the nodes of a cell in several components, the pairs between components whose
    bit sketches are close enough to be similar are verified too, so no link between components is
-   lost, and a large group of copies never expands into all of its pairs.
+   lost.  A large group meets the nodes outside it once, whatever number of cells they share, and
+   never expands into all of its pairs.
 """
 
 from __future__ import annotations
@@ -235,7 +236,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     sets = _sets_of(near, nodes, texts)
     links = _verified(near, sets).checkpoint()
     parts = connected_components(links)
-    open_pairs = _open_pairs(spark, stars, parts, described).join(pairs, ["first", "node"], "left_anti").checkpoint()
+    open_pairs = _open_pairs(stars, parts, described).join(pairs, ["first", "node"], "left_anti").checkpoint()
     if not open_pairs.isEmpty():
         rest = nodes.join(sets.select("node"), "node", "left_anti")  # few, as most nodes were compared before
         more = _verified(open_pairs, sets.union(_sets_of(open_pairs, rest, texts)))
@@ -250,31 +251,44 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
                     .alias("component_id")))
 
 
-def _open_pairs(spark: SparkSession, stars: DataFrame, parts: DataFrame, described: DataFrame) -> DataFrame:
-    """Pairs that share a cell, lie in different components and have close bit sketches."""
-    named = stars.join(parts, "node", "left").select(
-        "cell", "first", "node", F.coalesce("component", "node").alias("component"))
-    first_parts = parts.select(F.col("node").alias("first"), F.col("component").alias("first_component"))
-    apart = (named.join(first_parts, "first", "left")
-             .withColumn("apart", F.col("component") != F.coalesce("first_component", "first")))
-    # The first node was compared with all others, so a cell is open if two others can be apart.
-    # Similar texts agree in many cells; of cells with the same members, one shows all of their pairs.
-    cells = (apart.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("apart").alias("open"),
-                                       F.min("component").alias("a"), F.max("component").alias("b"),
-                                       F.bit_xor(F.xxhash64("node")).alias("x"),
-                                       F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
-             .where("open and n > 1 and a <> b").groupBy("n", "x", "y").agg(F.min("cell").alias("cell")).select("cell", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
-    sketches = described.select("node", "n_shingles", "bits").where("size(cells) > 0")
-    inside = named.select("cell", "node", "component").join(cells, "cell").checkpoint()
-    members = inside.join(sketches.join(inside.select("node").distinct(), "node", "left_semi")
-                          .dropDuplicates(["node"]), "node")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    return (members.withColumn("block", block)
+def _open_pairs(stars: DataFrame, parts: DataFrame, described: DataFrame) -> DataFrame:
+    """Pairs that share a cell, lie in different components and have close bit sketches.
+
+    The first node of a cell was compared with all others, so only cells with others of two components or more are left.
+    There the component with most nodes is the main one.  The nodes outside it meet all of its nodes once, not in every cell
+    that they share, and meet one another within the cell.
+    """
+    named = stars.join(parts, "node", "left").select("cell", "node", F.coalesce("component", "node").alias("component"))
+    main = (named.groupBy("cell", "component").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("cell").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
+            .where("parts > 1"))
+    others = named.join(main, "cell").where("component <> main").checkpoint()
+    outside = others.select(F.col("main").alias("cell"), "node", F.lit(0).cast("bigint").alias("component")).distinct()
+    mains = outside.select("cell").distinct()
+    inside = mains.select("cell", F.col("cell").alias("node")).union(
+        parts.select(F.col("component").alias("cell"), "node").join(mains, "cell", "left_semi"))
+    across = _close(outside.union(inside.select("cell", "node", F.lit(1).cast("bigint"))), described)
+    # Similar texts agree in many cells; of cells with the same nodes, one shows all of their pairs.
+    within = others.where("parts > 2")
+    one = (within.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"),
+                                      F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
+           .groupBy("n", "x", "y").agg(F.min("cell").alias("cell")))
+    return across.union(_close(within.join(one, "cell", "left_semi").select("cell", "node", "component"), described)).distinct()
+
+
+def _close(rows: DataFrame, described: DataFrame) -> DataFrame:
+    """Pairs of nodes of one cell and different components whose bit sketches allow the similarity."""
+    rows = rows.checkpoint()
+    blocks = rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+    sketches = (described.select("node", "n_shingles", "bits").where("size(cells) > 0")
+                .join(rows.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]))
+    return (rows.join(blocks, "cell").join(sketches, "node")
+            .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
             .select("cell", "node", "component", "n_shingles", "bits", "block",
                     F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
             .repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high")
-            .mapInArrow(_close_pairs, "first bigint, node bigint").distinct())
+            .mapInArrow(_close_pairs, "first bigint, node bigint"))
 
 
 def near_duplicate_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:
