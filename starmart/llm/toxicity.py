@@ -72,8 +72,10 @@ class ToxicityModel:
         return np.column_stack([np.ones(len(counts)), total / length, total / np.sqrt(length)])
 
     def calibrate(self, x: np.ndarray, y: np.ndarray) -> None:
-        """Fit the curve by Newton steps with a small ridge."""
-        self.scale = np.maximum(x.std(axis=0), 1e-9) if len(x) else np.ones(3)
+        """Fit the curve by Newton steps with a small ridge; it stays low unless both classes are seen."""
+        if len(np.unique(y)) < 2:
+            return
+        self.scale = np.maximum(x.std(axis=0), 1e-9)
         self.scale[0] = 1
         x, w = x / self.scale, np.zeros(3)
         for _ in range(30):
@@ -115,7 +117,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
 
     Only labels of rows with crc32(id as text) mod 5 other than 0 are learned; the rest are ``held_out``.
     Null and empty texts get the score of a text without evidence.  Null labels are ignored, a null id is
-    never joined to a label, and without any labels all scores are low.
+    never joined to a label.  Without labels of both classes there is nothing to tell them apart by, and all
+    scores are low.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     known = (labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic"))

@@ -154,3 +154,9 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
                                    ("a/c/d/y.py", None), ("z.py", ""), (None, "text")], "path string, text string")
     found = {r.path: (r.licence, r.stated_in) for r in licences.scan_licences(files).collect()}
     assert found["a/b/x.py"] == ("MIT", "a") and found["a/c/d/y.py"] == ("Apache-2.0", "a/c") and found["z.py"] == (None, None)
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(1, 1), (2, 1), (3, 1), (4, 1)]])
+def test_without_labels_of_both_classes_scores_are_low(docs, spark, labels):
+    found = toxicity.score_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int")).collect()
+    assert len(found) == docs.count() and all(r.score < 0.5 and r.predicted == 0 for r in found)
