@@ -14,7 +14,7 @@ from starmart.llm.personal_data import mask_personal_data
 from starmart.llm.quality import keep_good
 from starmart.session import checkpoint_dir
 
-ROW = "row_id"  # names a row where doc_id is null or shared; written with the rows, so that retries keep it
+ROW = "corpus_pipeline_row"  # names a row where doc_id is null or shared; written with the rows, so that retries keep it
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
