@@ -1,77 +1,90 @@
 """Finds the licence of every file from its notices, or from the nearest directory that states one.
 
-Lines that speak of a licence are compared with licence templates by the cosine of their sparse TF-IDF
-vectors.  Equal lines are compared once, however many files repeat them.  A licence file speaks for its
-directory: a file without a notice of its own inherits from its nearest ancestor directory with one.
+Whatever speaks of a licence is compared with the wording of common licences by the cosine of their sparse
+TF-IDF vectors: single lines, paragraphs, whole comment blocks such as file headers, and the whole text of
+licence files.  The closest decides, so a full header outweighs a line of it that several licences share.
+Equal notices are compared once, however many files repeat them.  A licence file speaks for its directory:
+a file without a notice of its own inherits from its nearest ancestor directory with one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.licence_texts import TEMPLATES
 from starmart.session import checkpoint_dir
 
 MIN_COSINE = 0.4
 NOTICE = r"(?i)licen[sc]|copyright|spdx|permission is hereby|redistribution"
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-].*)?$"
+COMMENT = r"^[ \t]*(?:/?\*+/?|//+|#+|;+|--+|%+)[ \t]?"
+
+
+def _notices(path: Column, text: Column) -> Column:
+    """Distinct lines, paragraphs and comment blocks that speak of a licence, and the whole text of a licence file."""
+    lines = F.split(text, r"\r?\n")
+    bare = F.transform(lines, lambda line: F.regexp_replace(line, COMMENT, ""))
+    paragraphs = F.split(F.array_join(bare, "\n"), r"\n[ \t]*\n")
+    comments = F.split(F.array_join(F.transform(lines, lambda line: F.when(
+        line.rlike(COMMENT), F.regexp_replace(line, COMMENT, "")).otherwise("\0")), "\n"), "\0")
+    whole = F.when(_name(path).rlike(LICENCE_FILE), F.array(text)).otherwise(F.array().cast("array<string>"))
+    return F.when(text.rlike(NOTICE), F.array_distinct(F.filter(F.transform(
+        F.concat(bare, paragraphs, comments, whole), lambda part: F.btrim(part, F.lit(" \t\n"))), lambda part: part.rlike(NOTICE))))
+
+
+def _name(path: Column) -> Column:
+    return F.coalesce(F.regexp_extract(path, "([^/]*)$", 1), F.lit(""))
+
+
+def _terms(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z0-9]+(?:\.[0-9]+)?"), F.lit(0))
+
+
+def match_notices(notices: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES) -> DataFrame:
+    """Closest licence of every distinct ``notice`` that reaches ``MIN_COSINE``: ``(code, licence, cosine)``.
+
+    ``code`` is the SHA-256 of the notice.  Of licences equally close the last in the alphabet is taken.
+    """
+    known = notices.sparkSession.createDataFrame(
+        [(licence, text) for licence, texts in templates.items() for text in texts], "licence string, notice string")
+    known = known.withColumn("code", F.sha2("notice", 256))
+    found = notices.groupBy("notice").agg(F.count(F.lit(1)).alias("n")).withColumn("code", F.sha2("notice", 256))
+    texts = found.select("code", "notice", "n", F.lit(False).alias("known")).union(
+        known.select("code", "notice", F.lit(1), F.lit(True)))
+    counts = (texts.select("code", "n", "known", F.explode(_terms("notice")).alias("term"))
+              .groupBy("code", "known", "term").agg(F.count(F.lit(1)).alias("tf"), F.first("n").alias("n")).checkpoint())
+    total = notices.count() + known.count()
+    idf = counts.groupBy("term").agg((F.log((1 + total) / (1 + F.sum("n"))) + 1).alias("idf"))
+    raw = counts.join(idf, "term").select("code", "known", "term", (F.col("tf") * F.col("idf")).alias("weight")).checkpoint()
+    norms = raw.groupBy("code", "known").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    wanted = (raw.where("known").join(norms.where("known"), "code").join(known, "code")
+              .select("licence", F.col("code").alias("template"), "term", (F.col("weight") / F.col("norm")).alias("other")))
+    cosines = (raw.where("not known").join(wanted, "term").groupBy("code", "licence", "template")
+               .agg(F.sum(F.col("weight") * F.col("other")).alias("product"))
+               .join(norms.where("not known"), "code")
+               .select("code", "licence", F.round(F.col("product") / F.col("norm"), 9).alias("cosine")).where(F.col("cosine") >= MIN_COSINE))
+    return cosines.groupBy("code").agg(F.max(F.struct("cosine", "licence")).alias("best")).select("code", "best.licence", "best.cosine")
+
 
-# Wording by which common licences are named in file headers and in the first lines of licence files.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted under the BSD License",
-    "CC-BY-4.0": "Licensed under Creative Commons Attribution CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under Creative Commons Attribution NonCommercial CC BY-NC 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0",
-}
-
-
-def _terms(line: str) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[a-z0-9]+(?:[.-][a-z0-9]+)*"), F.lit(0))
-
-
-def _vectors(lines: DataFrame, weights: DataFrame) -> DataFrame:
-    """Unit-length TF-IDF vectors as rows ``(line, term, weight)``."""
-    counts = lines.select("line", F.explode(_terms("line")).alias("term")).groupBy("line", "term").agg(F.count(F.lit(1)).alias("tf"))
-    raw = counts.join(weights, "term").select("line", "term", (F.col("tf") * F.col("idf")).alias("weight"))
-    norms = raw.groupBy("line").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    return raw.join(norms, "line").select("line", "term", (F.col("weight") / F.col("norm")).alias("weight"))
-
-
-def match_notices(lines: DataFrame) -> DataFrame:
-    """Best template of every distinct ``line`` that reaches ``MIN_COSINE``: ``(line, licence, cosine)``."""
-    spark = lines.sparkSession
-    templates = spark.createDataFrame(list(TEMPLATES.items()), "licence string, line string")
-    counted = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n"))
-    texts = counted.union(templates.select("line", F.lit(1)))
-    uses = texts.select("n", F.explode(F.array_distinct(_terms("line"))).alias("term")).groupBy("term").agg(F.sum("n").alias("df"))
-    total = lines.count() + len(TEMPLATES)
-    weights = uses.select("term", (F.log((1 + total) / (1 + F.col("df"))) + 1).alias("idf"))
-    wanted = _vectors(templates.select("line"), weights).join(templates, "line").select("licence", "term", F.col("weight").alias("other"))
-    cosines = (_vectors(counted.select("line"), weights).join(wanted, "term").groupBy("line", "licence")
-               .agg(F.sum(F.col("weight") * F.col("other")).alias("cosine")).where(F.col("cosine") >= MIN_COSINE))
-    best = F.max(F.struct("cosine", "licence"))
-    return cosines.groupBy("line").agg(best.alias("best")).select("line", "best.licence", "best.cosine")
-
-
-def scan_licences(files: DataFrame, path_column: str = "path", text_column: str = "text") -> DataFrame:
+def scan_licences(files: DataFrame, path_column: str = "path", text_column: str = "text",
+                  templates: Mapping[str, Sequence[str]] = TEMPLATES) -> DataFrame:
     """Licence of every file: ``(<path_column>, licence, cosine, stated_in)``.
 
     ``stated_in`` is the file's own path if it carries a notice, else the directory it inherits from;
     all three are null where no licence is stated.  Null texts carry no notice, a null path inherits
-    nothing, and rows with one path share the best notice among them.
+    nothing, and rows with one path share the best notice among them.  An empty table gives an empty one.
+    ``templates`` maps the name of each licence to the texts by which it is known.
     """
     checkpoint_dir(files.sparkSession)
     paths = files.select(F.col(path_column).alias("path"))
-    lines = files.select(F.col(path_column).alias("path"), F.explode(F.filter(
-        F.split(text_column, "\n"), lambda line: line.rlike(NOTICE))).alias("line")).checkpoint()
-    own = (lines.join(match_notices(lines.select("line")), "line").where("path is not null").groupBy("path")
-           .agg(F.max(F.struct("cosine", "licence")).alias("own")))
+    notices = files.select(F.col(path_column).alias("path"), F.explode(_notices(F.col(path_column), F.col(text_column))).alias("notice")).checkpoint()
+    own = (notices.select("path", F.sha2("notice", 256).alias("code")).join(match_notices(notices.select("notice"), templates), "code")
+           .where("path is not null").groupBy("path").agg(F.max(F.struct("cosine", "licence")).alias("own")))
     folder = F.regexp_extract("path", "^(.*)/[^/]*$", 1)
-    stated = (own.where(F.regexp_extract("path", "([^/]*)$", 1).rlike(LICENCE_FILE)).groupBy(folder.alias("above"))
+    stated = (own.where(_name(F.col("path")).rlike(LICENCE_FILE)).groupBy(folder.alias("above"))
               .agg(F.max("own").alias("stated")))
     folders = paths.select(folder.alias("folder")).where("folder is not null").distinct()
     parts = F.split("folder", "/")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starmart.llm import decontamination, jaccard_join, licences, packing, personal_data, pseudo_likelihood, quality, sharding, toxicity, warc
+from starmart.llm import decontamination, jaccard_join, licence_texts, licences, packing, personal_data, pseudo_likelihood, quality, sharding, toxicity, warc
 from starmart.llm.words import word_hashes
 
 WORDS = [f"word{i}" for i in range(400)]
@@ -160,3 +160,54 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
 def test_without_labels_of_both_classes_scores_are_low(docs, spark, labels):
     found = toxicity.score_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int")).collect()
     assert len(found) == docs.count() and all(r.score < 0.5 and r.predicted == 0 for r in found)
+
+
+def test_licences_are_told_apart_by_whole_texts_and_headers(spark):
+    def comment(text):
+        return "".join(f"# {line}\n" for line in text.split("\n")) + "import os\n"
+
+    wording = licence_texts.TEMPLATES
+    files = {  # made-up files around the wording of real licences
+        "mit/LICENSE": "Copyright (c) 2020 Some One\n\n" + wording["MIT"][-1],
+        "two/LICENSE": "Copyright (c) 2020 Some One\n\n" + wording["BSD-2-Clause"][-1],
+        "three/LICENSE": wording["BSD-3-Clause"][-1],
+        "isc/COPYING": "Copyright 2020 Some One\n" + wording["ISC"][-1],
+        "gpl/LICENSE.txt": "      GNU GENERAL PUBLIC LICENSE\n        Version 2, June 1991\n\n Copyright (C) 1989, 1991 Free Software Foundation, Inc.",
+        "notice.py": "# GNU General Public License, version 2\n",
+        "agpl.py": comment(wording["AGPL-3.0"][-1]),
+        "two.py": comment(wording["BSD-2-Clause"][-1]),
+        "long.txt": "word " * 100_000 + "\nReleased under the MIT License.\n" + "#\n" * 50_000,
+    }
+    rows = [(path, text, 1) for path, text in files.items()] + [(f"{d}/src/x.py", None, 2) for d in ("mit", "two", "three", "isc", "gpl")]
+    table = spark.createDataFrame([*rows, rows[0], (None, wording["ISC"][0], 3)], "path string, text string, licence int")
+    found = licences.scan_licences(table).collect()
+    assert len(found) == len(rows) + 2
+    assert {r.path: r.licence for r in found} == {
+        "mit/LICENSE": "MIT", "two/LICENSE": "BSD-2-Clause", "three/LICENSE": "BSD-3-Clause", "isc/COPYING": "ISC", "gpl/LICENSE.txt": "GPL-2.0",
+        "notice.py": "GPL-2.0", "agpl.py": "AGPL-3.0", "two.py": "BSD-2-Clause", "long.txt": "MIT", "mit/src/x.py": "MIT", "two/src/x.py": "BSD-2-Clause",
+        "three/src/x.py": "BSD-3-Clause", "isc/src/x.py": "ISC", "gpl/src/x.py": "GPL-2.0", None: None}
+    assert licences.scan_licences(table.where("false")).count() == 0
+
+
+def test_toxic_pairs_of_ordinary_words_are_found(spark):
+    # Made-up texts: both classes hold the same words, toxic ones hold two of them side by side.
+    rows = []
+    for i in range(600):
+        words = [WORDS[(i * 7 + k * k) % 60] for k in range(20)]
+        words[5:5] = ["you", "people"] if i % 3 == 0 else ["you"]
+        words[12:12] = [] if i % 3 == 0 else ["people"]
+        rows.append((i, " ".join(words * 2), int(i % 3 == 0)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    found = toxicity.score_toxicity(table.drop("toxic"), table.drop("text")).join(table, "doc_id").where("held_out")
+    assert found.where("predicted = toxic").count() >= 0.9 * found.count()
+    assert toxicity.score_toxicity(table.drop("toxic").where("false"), table.drop("text")).count() == 0
+
+
+def test_masking_matches_plain_patterns(spark):
+    # Made-up addresses, in texts with few and with very many of them.
+    texts = [" ".join(f"é{i} user{i}@mail.org 10.0.0.{i % 300}" for i in range(n)) for n in (0, 1, 2, 3, 5, 17, 3000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.text for r in personal_data.mask_personal_data(rows, model=personal_data.SpanModel()).collect()}
+    for i, text in enumerate(texts):
+        plain = re.sub(r"[a-z0-9]+@mail\.org", "<email>", text)
+        assert found[i] == re.sub(r"10\.0\.0\.(\d+)", lambda m: "<ip>" if int(m[1]) < 256 else m[0], plain)
