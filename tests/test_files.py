@@ -60,3 +60,21 @@ def test_refresh_from_files(spark, scratch_dir):
         "staging_events_table": 8, "staging_songs_table": 9, "songplays": 7, "users": 8,
         "songs": 8, "artists": 5, "time": 5}
     assert [tuple(r) for r in wh.table("top_songs").orderBy("play_count", "song_title").collect()][-1] == ("Dawn", 3)
+
+
+def test_large_log_files_are_numbered_across_byte_ranges(spark, scratch_dir):
+    # Made-up lines of uneven length, blank ones and both kinds of line break included.
+    files = {"one.json": [f"{i}:" + "x" * (i * 37 % 90) for i in range(4000)], "two.json": ["é", "", "last"], "none.json": []}
+    for name, lines in files.items():
+        with open(os.path.join(scratch_dir, name), "w", newline="") as out:
+            out.write("".join(line + ("\r\n" if i % 3 == 0 else "\n") for i, line in enumerate(lines)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        found = read_log_files(spark, scratch_dir)
+        assert found.rdd.getNumPartitions() > 8
+        rows = found.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((os.path.basename(r.file_path), r.line_no, r.line) for r in rows) == sorted(
+        (name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines))
