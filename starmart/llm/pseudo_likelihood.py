@@ -33,6 +33,7 @@ SHARED = WORDS - FREQUENT
 WIDTH = 16
 SIDES = (-2, -1, 1, 2)
 ROUNDS = 2
+AVERAGED_TASKS = 1000  # networks averaged at once, so that no group holds those of all tasks
 STEP_WORDS = 1024
 CHUNKS = 256
 BUCKET_WORDS = 1 << 20  # occurrences of words with shared numbers that one task counts at a time
@@ -159,10 +160,10 @@ def _train(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, ranks: np.nd
 
 
 def _average(parts: pd.DataFrame) -> pd.DataFrame:
-    """Mean of the networks of all tasks, weighted by the words they were trained on."""
+    """Mean of one chunk of some networks, weighted by the words they were trained on."""
     weights = np.stack([np.frombuffer(w, np.float32) for w in parts["weights"]])
     mean = np.average(weights, axis=0, weights=parts["n"]).astype(np.float32)
-    return pd.DataFrame({"chunk": parts["chunk"][:1], "weights": [mean.tobytes()]})
+    return pd.DataFrame({"chunk": parts["chunk"][:1], "n": [parts["n"].sum()], "weights": [mean.tobytes()]})
 
 
 def fit_masked_model(docs: DataFrame, text_column: str = "text") -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -184,8 +185,10 @@ def fit_masked_model(docs: DataFrame, text_column: str = "text") -> tuple[np.nda
         def train(batches: Iterator[pa.RecordBatch], turn: int = turn, start=start) -> Iterator[pa.RecordBatch]:
             return _train(batches, frequent, ranks, start.value, turn)
 
-        mean = (texts.mapInArrow(train, "chunk int, n bigint, weights binary")
-                .groupBy("chunk").applyInPandas(_average, "chunk int, weights binary").orderBy("chunk").collect())
+        parts = "chunk int, n bigint, weights binary"
+        block = F.floor(F.spark_partition_id() / AVERAGED_TASKS).alias("block")  # first few tasks each, then all
+        mean = (texts.mapInArrow(train, parts).select("*", block).groupBy("chunk", "block").applyInPandas(
+            _average, parts).groupBy("chunk").applyInPandas(_average, parts).orderBy("chunk").collect())
         if mean:
             weights = np.concatenate([np.frombuffer(row.weights, np.float32) for row in mean])
     return frequent, ranks, weights, shared
