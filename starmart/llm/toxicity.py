@@ -22,7 +22,8 @@ from starmart.session import checkpoint_dir
 
 MAX_LABELLED = 20_000  # labelled texts the models are fitted on, chosen by hash
 DISCOUNT = 1.0  # occurrences taken from every count of a class; the backoff gets them
-SHARED = 60.0  # occurrences that the shared backoff weighs as, for a word that follows many others
+SHARED = 20.0  # occurrences that the shared backoff weighs as, for a word that follows many others
+PAIR_SHARED = 60.0  # the same for the backoff of word pairs
 CHANCE_RATIO = 0.7  # log-ratio that ordinary words reach by chance; only what exceeds it counts
 FOLDS = 5
 
@@ -87,8 +88,8 @@ class ToxicityModel:
         before, word = (pairs[c].to_numpy().view(np.uint64) for c in ("before", "word"))
         seen = np.stack([pairs[c].to_numpy() for c in ("toxic", "other")]).astype(float)
         at, last = np.searchsorted(self.word, before), np.searchsorted(self.word, word)
-        heads = np.stack([words[c].to_numpy()[order][at] for c in ("toxic", "other")]) + SHARED * share[:, None]
-        taken = np.minimum(seen, DISCOUNT).sum(axis=0) + shared[last]
+        heads = np.stack([words[c].to_numpy()[order][at] for c in ("toxic", "other")]) + PAIR_SHARED * share[:, None]
+        taken = np.minimum(seen, DISCOUNT).sum(axis=0) + PAIR_SHARED / SHARED * shared[last]
         chances = np.maximum(seen - DISCOUNT, 0) / heads + taken / heads.sum(axis=0) * lift[:, last]
         code = mix(before) + word
         order = np.argsort(code)
