@@ -13,6 +13,8 @@ from a folder and return the result.  Semantics kept on purpose:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,16 +37,17 @@ FACT_COLUMNS = (
 # Builds
 # ---------------------------------------------------------------------------------------------
 
-def build_songplays(events: DataFrame, songs: DataFrame, with_id: bool = True) -> DataFrame:
+def build_songplays(events: DataFrame, songs: DataFrame, with_id: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """The fact: every (event, song) pair with equal artist/artist_name and song/title.
 
     ``with_id=False`` accepts staged events without ``event_id`` and leaves ``songplay_id`` out,
-    for reports that never read it (saving the ranking pass of the event load).
+    for reports that never read it (saving the ranking pass of the event load).  ``keep`` names
+    further columns of the events to append to the fact's own.
     """
     e_cols = ["artist", "song", "ts", "userId", "level", "sessionId", "location", "userAgent"]
     if with_id:
         e_cols = ["event_id"] + e_cols
-    e = events.select(*e_cols)
+    e = events.select(*e_cols, *keep)
     s = songs.select("artist_name", "title", "song_id", "artist_id")
     joined = equi_join(e, s, [("artist", "artist_name"), ("song", "title")])
     out = [
@@ -59,7 +62,7 @@ def build_songplays(events: DataFrame, songs: DataFrame, with_id: bool = True) -
     ]
     if with_id:
         out = [F.col("event_id").alias("songplay_id")] + out
-    return joined.select(*out)
+    return joined.select(*out, *keep)
 
 
 def build_users(events: DataFrame) -> DataFrame:
