@@ -1,9 +1,11 @@
-"""Random-walk ranking (PageRank with dangling-node redistribution) as DataFrame iterations.
+"""Graph operators over tables of links: random-walk ranking and connected components.
 
-Each iteration is one join of the rank vector with the normalised edge list and one aggregation
-by destination; the dangling mass is a scalar subquery.  Ranks are checkpointed every iteration
-(cutting the lineage in the shared checkpoint folder), and the L1 change is summed over the
-checkpointed rank table, a node-sized read.
+The ranking is PageRank with dangling-node redistribution.  Each iteration is one join of the rank
+vector with the normalised edge list and one aggregation by destination; the dangling mass is a
+scalar subquery.  Ranks are checkpointed every iteration (cutting the lineage in the shared
+checkpoint folder), and the L1 change is summed over the checkpointed rank table, a node-sized read.
+
+Components are found by pointer jumping, so that long chains take few iterations.
 """
 
 from __future__ import annotations
@@ -56,3 +58,33 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         if l1 < tol:
             return ranks.select("node", "rank")
     raise RuntimeError(f"the ranks still change by {l1} after {max_iter} iterations")
+
+
+def _shortened(links: DataFrame) -> DataFrame:
+    """Hang every node, and all but the smallest of its parents, on the parent of its smallest parent.
+
+    ``links`` lead from a node ``a`` to smaller ones ``b``.  The parent of a root is the root itself.
+    """
+    least = links.groupBy("a").agg(F.min("b").alias("low"))
+    hung = links.join(least, "a").select(F.when(F.col("b") > F.col("low"), F.col("b")).otherwise(F.col("a")).alias("a"), "low")
+    above = least.select(F.col("a").alias("low"), F.col("low").alias("above"))
+    return hung.join(above, "low", "left").select("a", F.coalesce("above", "low").alias("b")).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Component of every linked node: rows ``(node, component)``, the smallest node naming it.
+
+    ``links`` has two columns of one ordered type; direction, repeats and links of a node to itself
+    do not matter, and rows with a null end are ignored.  The smallest node of a component and nodes
+    without a link to another one are absent from the result.  Only node pairs move between tasks,
+    and no task gathers a component.
+    """
+    checkpoint_dir(links.sparkSession)
+    now = links.toDF("a", "b").where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).checkpoint()
+    seen = None
+    while True:
+        mark = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if mark == seen:
+            return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        seen = mark
+        now = _shortened(now).checkpoint()
