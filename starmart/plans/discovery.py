@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.temporal import epoch_ms_to_date
+from starmart.operators.factors import best_unseen
 from starmart.operators.graph import pagerank
 from starmart.operators.keys import with_dense_index
 from starmart.operators.sequences import with_previous
 from starmart.plans.star import StarInputs
+from starmart.session import written_once
 
 # ---------------------------------------------------------------------------------------------
 # Artist transition rank
@@ -51,39 +53,20 @@ def artist_transition_rank(songplays: DataFrame, tol: float = 1e-10) -> DataFram
 
 
 def song_recommendations(songplays: DataFrame, n: int = 10, rank: int = 16, max_iter: int = 10,
-                         reg: float = 0.05, alpha: float = 10.0, seed: int = 7,
-                         light_user_plays: int = 100) -> DataFrame:
-    """Top ``n`` songs each listener has not played, from an implicit-feedback ALS model.
-
-    Users with at most ``light_user_plays`` distinct songs get ``n + light_user_plays`` candidates
-    from the batched recommender, enough that ``n`` unplayed ones remain; the few heavier users get
-    their own request sized by their largest played count, so no user's list is cut short.
-    """
+                         reg: float = 0.05, alpha: float = 10.0, seed: int = 7) -> DataFrame:
+    """Top ``n`` songs each listener has not played, from an implicit-feedback ALS model."""
     plays = songplays.where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
-    counts = plays.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
+    counts = written_once(plays.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays")))
     songs = with_dense_index(counts.select("song_id").distinct(), ["song_id"], "song_ix")
     songs = songs.select(F.col("song_ix").cast("int").alias("song_ix"), "song_id")
-    ratings = counts.join(songs, "song_id").select("user_id", "song_ix", "plays").checkpoint()
+    ratings = written_once(counts.join(songs, "song_id").select("user_id", "song_ix", "plays"))
     model = ALS(userCol="user_id", itemCol="song_ix", ratingCol="plays", implicitPrefs=True,
                 rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed,
                 coldStartStrategy="drop").fit(ratings)
-    played = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("__p"))
-    light = played.where(F.col("__p") <= light_user_plays).select("user_id")
-    heavy = played.where(F.col("__p") > light_user_plays)
-    recs = model.recommendForUserSubset(light, n + light_user_plays)
-    heavy_max = heavy.agg(F.max("__p")).first()[0]
-    if heavy_max is not None:
-        recs = recs.unionByName(
-            model.recommendForUserSubset(heavy.select("user_id"), n + int(heavy_max)))
-    flat = recs.select("user_id", F.posexplode("recommendations").alias("__pos", "__r")).select(
-        "user_id", F.col("__r.song_ix").alias("song_ix"), F.col("__r.rating").alias("score"))
-    unplayed = flat.join(ratings.select("user_id", "song_ix"), ["user_id", "song_ix"], "left_anti")
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("song_ix"))
-    ranked = unplayed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return ranked.join(songs, "song_ix").select(
-        "user_id", F.col("rank").cast("int"), "song_id", F.col("score").cast("double"))
+    best = best_unseen(model.userFactors.toDF("user", "features"), model.itemFactors.toDF("item", "features"),
+                       ratings.select(F.col("user_id").alias("user"), F.col("song_ix").alias("item")), n)
+    return best.join(songs, F.col("item") == F.col("song_ix")).select(
+        F.col("user").alias("user_id"), F.col("rank").cast("int"), "song_id", F.col("score").cast("double"))
 
 
 # ---------------------------------------------------------------------------------------------

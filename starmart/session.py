@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -25,6 +26,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, so that its readers don't compute it again.
+
+    Unlike a checkpoint the copy is compressed, and each reader reads only the columns it needs.
+    """
+    folder = posixpath.join(checkpoint_dir(df.sparkSession), f"rows-{uuid.uuid4().hex}")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used where an operator must fix a partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators import factors
 from starmart.operators.graph import pagerank
 from starmart.plans import discovery
 from starmart.plans.star import StarInputs
@@ -53,6 +54,23 @@ def test_recommendations_are_unplayed_and_ten_per_listener(spark, plays):
     assert per_user.where((F.col("n") != 10) | (F.col("r") != 10)).count() == 0
 
 
+def test_best_unseen_items_equal_all_scores_ranked(spark, monkeypatch):
+    monkeypatch.setattr(factors, "ITEM_BLOCK", 300)
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(size=(70, 4)).astype("float32"), rng.normal(size=(1000, 4)).astype("float32")
+    # Made-up listening: user 0 has heard nearly everything, the others some of their favourites.
+    scores = users @ items.T
+    seen = [(0, i) for i in range(995)] + [(u, int(i)) for u in range(1, 70) for i in np.argsort(-scores[u])[:u]]
+    got = factors.best_unseen(
+        spark.createDataFrame([(u, v.tolist()) for u, v in enumerate(users)], "user int, features array<float>"),
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "item int, features array<float>"),
+        spark.createDataFrame(seen, "user int, item int"), 10).orderBy("user", "rank").collect()
+    for u, i in seen:
+        scores[u, i] = -np.inf
+    assert [(r["user"], r["item"]) for r in got] == [
+        (u, i) for u in range(70) for i in np.argsort(-scores[u])[:10] if scores[u, i] > -np.inf]
+
+
 def test_taste_clusters_cover_each_listener_once(spark, plays):
     clusters = discovery.user_taste_clusters(plays, k=4)
     listeners = plays.where(F.col("user_id").isNotNull() & F.col("artist_id").isNotNull()) \
