@@ -2,9 +2,9 @@
 
 Strict patterns find e-mail and IP addresses, card numbers that pass their check digit, and
 international phone numbers; these spans are always selected.  Two loose patterns propose further spans
-that look like numbers or addresses but miss the strict form.  Boosted trees, fitted on a bounded sample
-of documents, judge those by their format and context; strict finds serve as the examples to recognise.
-A threshold calibrated on other documents than the trees have seen keeps the wanted precision.  The
+that look like numbers or addresses but miss the strict form.  Boosted trees, fitted on the candidates of
+two thirds of the documents, judge those by their format and context; strict finds serve as the examples to
+recognise.  A threshold calibrated on the remaining third keeps the wanted precision.  The
 fitted trees become one nested CASE expression, so whole texts are searched without a join or a shuffle.
 
 Positions are code points.  They follow from splitting a text at a pattern's matches and adding up the
@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_dir
 
-SAMPLE_ROWS = 4000  # documents from which the trees learn, chosen by hash
-PRECISION = 0.99  # share of strict finds among the sampled candidates above the threshold
+PRECISION = 0.99  # share of strict finds among the held candidates above the threshold
 CONTEXT = 24  # characters before a candidate that may name it
 
 # Matches start at the beginning of a run of allowed characters, or where the last match ended, which
@@ -166,12 +165,13 @@ def _overlaps_strict(span: Column) -> Column:
     return reduce(lambda a, b: a | b, (meets(f"_{kind}") for kind in KINDS))
 
 
-def fit_span_model(docs: DataFrame, text_column: str = "text", sample_rows: int = SAMPLE_ROWS) -> SpanModel:
-    """Fit the trees on the candidates of about ``sample_rows`` documents and calibrate the threshold."""
+def fit_span_model(docs: DataFrame, text_column: str = "text") -> SpanModel:
+    """Fit the trees and calibrate the threshold on the candidates of all documents.
+
+    Candidates of equal features and label are counted first, so the trees read each kind once, by its weight.
+    """
     checkpoint_dir(docs.sparkSession)
-    share = max(1, docs.count() // sample_rows)
-    texts = docs.select(F.coalesce(text_column, F.lit("")).alias("_text"))
-    texts = texts.where(F.pmod(F.xxhash64("_text"), F.lit(share)) == 0).where(F.col("_text").rlike("[0-9@]"))
+    texts = docs.select(F.col(text_column).alias("_text")).where(F.col("_text").rlike("[0-9@]"))
     spans = _with_strict(texts)
     for kind, pattern in LOOSE.items():
         spans = _with_matches(spans, f"_loose_{kind}", pattern)
@@ -179,13 +179,14 @@ def fit_span_model(docs: DataFrame, text_column: str = "text", sample_rows: int
     rows = rows.select((F.pmod(F.xxhash64("_text", F.lit(1)), F.lit(3)) == 0).alias("held"),
                        _overlaps_strict(F.col("span")).cast("double").alias("label"),
                        *(f.alias(name) for name, f in zip(FEATURES, _features(F.col("span")))))
-    table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).select("held", "label", "features").checkpoint()
+    kinds = rows.groupBy("held", "label", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(kinds).select("held", "label", "features", "weight").checkpoint()
     if table.where("not held").agg(F.count_distinct("label")).first()[0] < 2:
         return SpanModel()
-    trees = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1).fit(table.where("not held"))
-    margin = vector_to_array("rawPrediction")[1] / 2
-    scored = trees.transform(table.where("held")).select(F.round(margin, 3).alias("margin"), "label")
-    steps = scored.groupBy("margin").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("margin")).limit(10_000).collect()
+    trees = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1, weightCol="weight").fit(table.where("not held"))
+    margin = vector_to_array("rawPrediction")[1]  # the weighted sum of the trees, as SpanModel.selects adds it up
+    scored = trees.transform(table.where("held")).select(F.round(margin, 3).alias("margin"), "label", "weight")
+    steps = scored.groupBy("margin").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).orderBy(F.desc("margin")).limit(10_000).collect()
     right = n = 0
     threshold = None
     for step in steps:

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm import decontamination, jaccard_join, licence_texts, licences, packing, personal_data, pseudo_likelihood, quality, sharding, toxicity, warc
 from starmart.llm.words import word_hashes
@@ -211,3 +212,23 @@ def test_masking_matches_plain_patterns(spark):
     for i, text in enumerate(texts):
         plain = re.sub(r"[a-z0-9]+@mail\.org", "<email>", text)
         assert found[i] == re.sub(r"10\.0\.0\.(\d+)", lambda m: "<ip>" if int(m[1]) < 256 else m[0], plain)
+
+
+def test_span_model_learns_from_all_documents(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    class Trees:
+        def __init__(self, **_):
+            pass
+
+        def fit(self, table):
+            raise Seen(table.agg(F.sum("weight")).first()[0])
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Trees)
+    # Phone and order numbers made up for the test.
+    docs = spark.range(9000).select(F.when(F.col("id") % 2 == 0, F.format_string("phone +49 30 %07d", "id")).otherwise(
+        F.format_string("order 12-%07d", "id")).alias("text"))
+    with pytest.raises(Seen) as seen:
+        personal_data.fit_span_model(docs)
+    assert seen.value.args[0] == docs.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(3)) != 0).count()
