@@ -29,6 +29,8 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+_SHORT_EXPONENT = r"^-?[0-9]\.[0-9]{1,14}E(?:[0-9]|1[0-4])$"
+
 
 def _present(raw: Column) -> Column:
     return raw.isNotNull() & (raw != F.lit(""))
@@ -50,9 +52,12 @@ def numeric_value(raw: Column, sql_type: str) -> Column:
         return F.when(is_number, raw.try_cast("double"))
     if sql_type not in INTEGER_TYPES:
         raise ValueError(f"unsupported numeric type {sql_type!r}")
-    # Plain integers convert directly; only the others are worth a look at their digits.
+    # Plain integers convert directly.  So do those written with an exponent, as a double tells numbers of up to 15
+    # digits apart.  Only the others are worth a look at their digits.
+    short = F.when(raw.rlike(_SHORT_EXPONENT), raw.try_cast("double"))
+    whole = F.when(short == F.floor(short), short.try_cast(sql_type))
     other = F.when(is_number & _is_whole(raw), raw.try_cast("decimal(38,18)").try_cast(sql_type))
-    return F.coalesce(raw.try_cast(sql_type), other)
+    return F.coalesce(raw.try_cast(sql_type), whole, other)
 
 
 def converts(raw: Column, number: Column) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_dir, shuffle_partitions
 
-_TAG = "__row_tag"
+ROW_TAG = "__row_tag"
 _PART = "__row_part"
 _FIRST = "__row_first"
 _BASE = "__row_base"
@@ -48,15 +48,19 @@ def with_dense_index(
     n = num_partitions or max(shuffle_partitions(spark), df.rdd.getNumPartitions())
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     columns = df.columns
-    tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn(_TAG, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    part = F.shiftright(F.col(_TAG), 33)
+    return index_tagged(with_row_tags(df.repartitionByRange(n, *order), order).checkpoint(eager=True), columns, name, start)
+
+
+def with_row_tags(ranges: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Sort every partition and tag its rows in that order.  Write the result before it is counted."""
+    return ranges.sortWithinPartitions(*order).withColumn(ROW_TAG, F.monotonically_increasing_id())
+
+
+def index_tagged(tagged: DataFrame, columns: Sequence[str], name: str, start: int | Column = 0) -> DataFrame:
+    """``columns`` of written rows with tags, and their dense index; the tags of a partition must have no gaps."""
+    part = F.shiftright(F.col(ROW_TAG), 33)
     counts = tagged.groupBy(part.alias(_PART)).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(_TAG).alias(_FIRST)
+        F.count(F.lit(1)).alias("__n"), F.min(ROW_TAG).alias(_FIRST)
     )
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -64,5 +68,5 @@ def with_dense_index(
     )
     start_col = start if isinstance(start, Column) else F.lit(start)
     joined = tagged.join(F.broadcast(offsets), part == F.col(_PART))
-    index = (start_col + F.col(_BASE) + F.col(_TAG) - F.col(_FIRST)).cast("bigint")
+    index = (start_col + F.col(_BASE) + F.col(ROW_TAG) - F.col(_FIRST)).cast("bigint")
     return joined.select(index.alias(name), *[F.col(c) for c in columns])

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from starmart.plans import inputs
 from starmart.plans.star import build_songplays
-from starmart.operators.keys import with_dense_index
-from starmart.sources.event_log import LOAD_ORDER, parse_log_lines
+from starmart.session import written_once
+from starmart.sources.event_log import LOAD_ORDER, number_staged, parse_in_load_order, rejected
 from starmart.sources.song_files import stage_songs
 from starmart.sources.warehouse import Warehouse
 from starmart.spec import STAGING_EVENTS
@@ -86,15 +86,10 @@ def load_new_log_files(spark: SparkSession, source_dir: str, wh: Warehouse,
         top = current.agg(F.max("event_id")).first()[0]
         first_id = 0 if top is None else top + 1
     batch = _new_batch(wh, MANIFEST)
-    parsed = parse_log_lines(log, paths)
-    staged = parsed.where(F.col("load_status") == "staged").select(*LOAD_ORDER,
-                                                                   *STAGING_EVENTS.names[1:])
-    numbered = with_dense_index(staged, list(LOAD_ORDER), "event_id", start=first_id)
-    wh.append(STAGING, numbered.select(*STAGING_EVENTS.names, *LOAD_ORDER,
-                                       F.lit(batch).alias("load_batch")))
-    wh.append(REJECTS, parsed.where(~F.col("load_status").isin("staged", "blank")).select(
-        "file_path", "line_no", F.col("load_status").alias("reason"),
-        F.lit(batch).alias("load_batch")))
+    parsed = written_once(parse_in_load_order(log, paths))
+    wh.append(STAGING, number_staged(parsed, first_id).select(*STAGING_EVENTS.names, *LOAD_ORDER,
+                                                              F.lit(batch).alias("load_batch")))
+    wh.append(REJECTS, rejected(parsed).withColumn("load_batch", F.lit(batch)))
     wh.append(MANIFEST, new_files.select("file_path", F.lit(batch).alias("load_batch")))
     return batch
 

@@ -33,8 +33,8 @@ from starmart.functions.convert import (
     STRICT_JSON, converts, fence, is_blank, is_single_json_object, needs_type, numeric_value, over_byte_limit, source_token,
     to_string,
 )
-from starmart.operators.keys import with_dense_index
-from starmart.session import checkpoint_dir
+from starmart.operators.keys import index_tagged, with_row_tags
+from starmart.session import shuffle_partitions, written_once
 from starmart.spec import STAGING_EVENTS, TableSpec
 
 # Order of staged events, and the tie-break every per-user ordering uses after ts.
@@ -77,18 +77,19 @@ def path_key(path: str) -> str:
 
 
 def parse_log_lines(
-    log: DataFrame, json_paths: Sequence[str], spec: TableSpec = STAGING_EVENTS
+    log: DataFrame, json_paths: Sequence[str], spec: TableSpec = STAGING_EVENTS, spread: bool = True
 ) -> DataFrame:
     """Classify every log line and convert its values.
 
     Returns the source columns, ``status`` and one typed column per staged column (NULL unless the
     line is staged or refused only for length), plus ``convertible`` and ``fits`` flags used by the
-    constraint report.
+    constraint report.  ``spread=False`` parses the lines in the partitions they are in.
     """
     targets = spec.columns[1:]
     if len(json_paths) != len(targets):
         raise ValueError(f"expected {len(targets)} field paths, got {len(json_paths)}")
-    log = spread_for_parsing(log)
+    if spread:
+        log = spread_for_parsing(log)
     # Step 1: parse once, take every value as text.
     keys = [path_key(path) for path in json_paths]
     schema = StructType()
@@ -177,6 +178,27 @@ def staged_lines(log: DataFrame, json_paths: Sequence[str]) -> DataFrame:
     return parsed.where(F.col("load_status") == STAGED).select(*SOURCE_COLUMNS, *names)
 
 
+def parse_in_load_order(log: DataFrame, json_paths: Sequence[str]) -> DataFrame:
+    """Every line parsed, ready to be written once; ``number_staged`` then gives the event ids.
+
+    The raw lines are dealt into ranges of the load order before they are parsed, so choosing the ranges parses nothing.
+    Within a range the staged lines come first, which leaves no gaps between their tags.
+    """
+    n = max(shuffle_partitions(log.sparkSession), log.sparkSession.sparkContext.defaultParallelism, log.rdd.getNumPartitions())
+    parsed = parse_log_lines(log.repartitionByRange(n, *LOAD_ORDER), json_paths, spread=False)
+    return with_row_tags(parsed, [F.col("load_status") != STAGED, *LOAD_ORDER])
+
+
+def number_staged(parsed: DataFrame, first_id: int = 0) -> DataFrame:
+    """Staged events of the written lines of ``parse_in_load_order``, with ids and source columns."""
+    return index_tagged(parsed.where(F.col("load_status") == STAGED), [*SOURCE_COLUMNS, *STAGING_EVENTS.names[1:]], "event_id", first_id)
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """One row per refused non-blank line, with the reason."""
+    return parsed.where(~F.col("load_status").isin(STAGED, BLANK)).select("file_path", "line_no", F.col("load_status").alias("reason"))
+
+
 def stage_events(
     log: DataFrame,
     json_paths: Sequence[str],
@@ -184,10 +206,7 @@ def stage_events(
     first_id: int = 0,
 ) -> DataFrame:
     """The event staging table: staged lines numbered by ``event_id`` in load order."""
-    checkpoint_dir(log.sparkSession)
-    # Ranking samples its input first, so the parsed lines are written before.
-    staged = staged_lines(log, json_paths).checkpoint()
-    numbered = with_dense_index(staged, list(LOAD_ORDER), "event_id", start=first_id)
+    numbered = number_staged(written_once(parse_in_load_order(log, json_paths)), first_id)
     names = STAGING_EVENTS.names
     if keep_source:
         return numbered.select(*names, *SOURCE_COLUMNS)
@@ -196,10 +215,7 @@ def stage_events(
 
 def event_rejects(log: DataFrame, json_paths: Sequence[str]) -> DataFrame:
     """Quarantine: one row per refused non-blank line, with the reason."""
-    parsed = parse_log_lines(log, json_paths)
-    return parsed.where(~F.col("load_status").isin(STAGED, BLANK)).select(
-        "file_path", "line_no", F.col("load_status").alias("reason")
-    )
+    return rejected(parse_log_lines(log, json_paths))
 
 
 def _all(flags):

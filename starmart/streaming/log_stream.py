@@ -28,10 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.temporal import epoch_ms_to_timestamp
-from starmart.operators.keys import with_dense_index
 from starmart.plans.activity import active_stretches, as_sessions, merge_spans
 from starmart.plans.star import build_songplays
-from starmart.sources.event_log import LOAD_ORDER, parse_log_lines
+from starmart.session import written_once
+from starmart.sources.event_log import LOAD_ORDER, number_staged, parse_in_load_order, rejected
 from starmart.spec import STAGING_EVENTS
 
 LOG_SCHEMA = "file_path string, line_no int, landed_at timestamp, line string"
@@ -74,13 +74,10 @@ class LogBatchWriter:
         if prior is not None:
             top = prior.where(F.col("batch_id") < batch_id).agg(F.max("event_id")).first()[0]
             first_id = 0 if top is None else top + 1
-        parsed = parse_log_lines(batch, self.json_paths)
-        staged = parsed.where(F.col("load_status") == "staged").select(
-            *LOAD_ORDER, *STAGING_EVENTS.names[1:])
-        events = with_dense_index(staged, list(LOAD_ORDER), "event_id", start=first_id)
+        parsed = written_once(parse_in_load_order(batch, self.json_paths))
+        events = number_staged(parsed, first_id).select("event_id", *LOAD_ORDER, *STAGING_EVENTS.names[1:])
         self._write(events, "staged", batch_id)
-        self._write(parsed.where(~F.col("load_status").isin("staged", "blank")).select(
-            "file_path", "line_no", F.col("load_status").alias("reason")), "rejects", batch_id)
+        self._write(rejected(parsed), "rejects", batch_id)
         written = spark.read.parquet(
             posixpath.join(_out(self.out_dir, "staged"), f"batch_id={batch_id}"))
         if self.songs is not None:
