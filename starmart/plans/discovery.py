@@ -181,7 +181,8 @@ def song_recommendations_job(spark, source_dir):
 
 
 def churn_model_job(spark, source_dir):
-    return churn_model(StarInputs(spark, source_dir).events_unnumbered())[1]
+    events = StarInputs(spark, source_dir).events_unnumbered().select("userId", "ts", "page", "level", "sessionId")
+    return churn_model(written_once(events))[1]  # the dates and both feature tables read the events again
 
 
 def user_taste_clusters_job(spark, source_dir):
