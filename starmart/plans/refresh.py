@@ -15,7 +15,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import with_dense_index
 from starmart.operators.quality import enforce
 from starmart.operators.reports import count_rows
 from starmart.plans import inputs
@@ -23,7 +22,8 @@ from starmart.plans.star import (
     build_artists, build_songplays, build_songs, build_time, build_users, top_artists, top_hours,
     top_songs,
 )
-from starmart.sources.event_log import LOAD_ORDER, parse_log_lines
+from starmart.session import written_once
+from starmart.sources.event_log import number_staged, parse_in_load_order, rejected
 from starmart.sources.song_files import parse_song_bodies
 from starmart.sources.warehouse import Warehouse
 from starmart.spec import (
@@ -64,16 +64,11 @@ def stage_inputs(log: DataFrame, song_files: DataFrame, paths: list[str], wh: Wa
 def stage_log(log: DataFrame, paths: list[str], wh: Warehouse, before_write: Hook = _noop) -> DataFrame:
     """Write the event staging table and the refused log lines; return the staged events."""
     before_write("parsed_log_lines")
-    parsed = wh.replace("parsed_log_lines", parse_log_lines(log, paths))
-    staged = parsed.where(F.col("load_status") == "staged").select(
-        *LOAD_ORDER, *STAGING_EVENTS.names[1:]
-    )
-    events = with_dense_index(staged, list(LOAD_ORDER), "event_id").select(*STAGING_EVENTS.names)
+    parsed = wh.replace("parsed_log_lines", parse_in_load_order(log, paths))
     before_write("staging_events_table")
-    events = wh.replace("staging_events_table", enforce(events, STAGING_EVENTS))
+    events = wh.replace("staging_events_table", enforce(number_staged(parsed), STAGING_EVENTS))
     before_write("event_log_rejects")
-    wh.replace("event_log_rejects", parsed.where(~F.col("load_status").isin("staged", "blank"))
-               .select("file_path", "line_no", F.col("load_status").alias("reason")))
+    wh.replace("event_log_rejects", rejected(parsed))
     return events
 
 
@@ -179,11 +174,8 @@ def append_etl_run(spark: SparkSession, source_dir: str, wh: Warehouse) -> None:
     paths = inputs.json_paths(spark, source_dir)
     top = wh.table("staging_events_table").agg(F.max("event_id")).first()[0]
     first_id = 0 if top is None else top + 1
-    parsed = parse_log_lines(inputs.listen_log(spark, source_dir), paths)
-    staged = parsed.where(F.col("load_status") == "staged").select(*LOAD_ORDER,
-                                                                   *STAGING_EVENTS.names[1:])
-    events = with_dense_index(staged, list(LOAD_ORDER), "event_id", start=first_id)
-    wh.append("staging_events_table", events.select(*STAGING_EVENTS.names))
+    parsed = written_once(parse_in_load_order(inputs.listen_log(spark, source_dir), paths))
+    wh.append("staging_events_table", number_staged(parsed, first_id).select(*STAGING_EVENTS.names))
     songs_parsed = parse_song_bodies(inputs.song_files(spark, source_dir))
     wh.append("staging_songs_table",
               songs_parsed.where(F.col("load_status") == "staged").select(*STAGING_SONGS.names))
