@@ -18,6 +18,7 @@ from starmart.plans import inputs
 from starmart.plans.star import (
     StarInputs, build_artists, build_songplays, build_songs, build_time, build_users,
 )
+from starmart.session import written_once
 from starmart.spec import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
 from starmart.sources.event_log import parse_log_lines
 from starmart.sources.song_files import parse_song_bodies
@@ -188,8 +189,9 @@ def primary_key_audit_job(spark, source_dir):
 
 def constraint_violations_job(spark, source_dir):
     s = StarInputs(spark, source_dir)
-    ev = parse_log_lines(s.log(), s.paths).where(F.col("convertible"))
-    so = parse_song_bodies(inputs.song_files(spark, source_dir)).where(F.col("convertible"))
+    # Every table's rules read the parsed rows again.
+    ev = written_once(parse_log_lines(s.log(), s.paths).where(F.col("convertible")))
+    so = written_once(parse_song_bodies(inputs.song_files(spark, source_dir)).where(F.col("convertible")))
     return constraint_violations(ev, so)
 
 
