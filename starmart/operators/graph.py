@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_dir
+from starmart.operators.keys import with_dense_index
+from starmart.session import checkpoint_dir, written_once
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
@@ -22,11 +23,15 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
 
     r(v) = (1-d)/N + d * (sum over u->v of r(u) w(u,v) / out(u) + sum over dangling u of r(u)/N).
     Iterates until the L1 change is below ``tol`` and raises if ``max_iter`` iterations do not reach it.
+    The edges are added up once, and the iterations move numbers in place of the nodes' names.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    e = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(
-        F.sum(weight).cast("double").alias("w"))
+    named = written_once(edges.groupBy(F.col(src).alias("from"), F.col(dst).alias("to")).agg(
+        F.sum(weight).cast("double").alias("w")))
+    names = named.select(F.col("from").alias("name")).union(named.select(F.col("to").alias("name"))).distinct()
+    names = written_once(with_dense_index(names, ["name"], "number"))
+    e = written_once(named.join(names.toDF("src", "from"), "from").join(names.toDF("dst", "to"), "to").select("src", "dst", "w"))
     out = e.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     norm = norm.checkpoint()
@@ -56,7 +61,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         l1 = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = ranks.select("node", "has_out", "rank")
         if l1 < tol:
-            return ranks.select("node", "rank")
+            return ranks.join(names, F.col("node") == F.col("number")).select(F.col("name").alias("node"), "rank")
     raise RuntimeError(f"the ranks still change by {l1} after {max_iter} iterations")
 
 
