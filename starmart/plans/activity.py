@@ -7,6 +7,8 @@ user or song is combined map-side rather than gathered in one task.  Times are U
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,8 +93,11 @@ def as_sessions(spans: DataFrame) -> DataFrame:
                         epoch_ms_to_timestamp("last_ms").alias("session_end"), "events")
 
 
-def sessionize_by_gap(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Sessions rebuilt from activity: a new session after more than ``gap_ms`` of silence."""
+def sessionize_by_gap(events: DataFrame, gap_ms: int = SESSION_GAP_MS, order: Sequence[str] = ()) -> DataFrame:
+    """Sessions rebuilt from activity: a new session after more than ``gap_ms`` of silence.
+
+    ``order`` may name columns that order events of one moment; the sessions are the same in any such order.
+    """
     return as_sessions(merge_spans(active_stretches(events, gap_ms), gap_ms))
 
 
