@@ -3,8 +3,8 @@
 Strict patterns find e-mail and IP addresses, card numbers that pass their check digit, and
 international phone numbers; these spans are always selected.  Two loose patterns propose further spans
 that look like numbers or addresses but miss the strict form.  Boosted trees, fitted on the candidates of
-two thirds of the documents, judge those by their format and context; strict finds serve as the examples to
-recognise.  A threshold calibrated on the remaining third keeps the wanted precision.  The
+all documents, judge those by their format and context; strict finds serve as the examples to recognise.  A
+threshold keeps the wanted precision; for it every candidate is scored by trees that have not seen it.  The
 fitted trees become one nested CASE expression, so whole texts are searched without a join or a shuffle.
 
 Positions are code points.  They follow from splitting a text at a pattern's matches and adding up the
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_dir
 
-PRECISION = 0.99  # share of strict finds among the held candidates above the threshold
+PRECISION = 0.99  # share of strict finds among the candidates above the threshold
+MAX_BINS = 1024  # more than any feature has values, so that each value can split a tree
 CONTEXT = 24  # characters before a candidate that may name it
 
 # Matches start at the beginning of a run of allowed characters, or where the last match ended, which
@@ -166,9 +167,11 @@ def _overlaps_strict(span: Column) -> Column:
 
 
 def fit_span_model(docs: DataFrame, text_column: str = "text") -> SpanModel:
-    """Fit the trees and calibrate the threshold on the candidates of all documents.
+    """Fit the trees and calibrate the threshold, both on the candidates of all documents.
 
-    Candidates of equal features and label are counted first, so the trees read each kind once, by its weight.
+    Each half of the texts is scored by trees fitted on the other half, which gives the threshold; the trees of the
+    model are fitted on both.  Candidates of equal features and label are counted first, so the trees read each kind
+    once, by its weight.
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(text_column).alias("_text")).where(F.col("_text").rlike("[0-9@]"))
@@ -176,17 +179,21 @@ def fit_span_model(docs: DataFrame, text_column: str = "text") -> SpanModel:
     for kind, pattern in LOOSE.items():
         spans = _with_matches(spans, f"_loose_{kind}", pattern)
     rows = spans.select("_text", *(f"_{k}" for k in KINDS), F.explode(F.concat(*(f"_loose_{k}" for k in LOOSE))).alias("span"))
-    rows = rows.select((F.pmod(F.xxhash64("_text", F.lit(1)), F.lit(3)) == 0).alias("held"),
+    rows = rows.select(F.pmod(F.xxhash64("_text", F.lit(1)), F.lit(2)).alias("half"),
                        _overlaps_strict(F.col("span")).cast("double").alias("label"),
                        *(f.alias(name) for name, f in zip(FEATURES, _features(F.col("span")))))
-    kinds = rows.groupBy("held", "label", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(kinds).select("held", "label", "features", "weight").checkpoint()
-    if table.where("not held").agg(F.count_distinct("label")).first()[0] < 2:
+    kinds = rows.groupBy("half", "label", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(kinds).select("half", "label", "features", "weight").checkpoint()
+    labels = {row["half"]: row["n"] for row in table.groupBy("half").agg(F.count_distinct("label").alias("n")).collect()}
+    if labels != {0: 2, 1: 2}:
         return SpanModel()
-    trees = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1, weightCol="weight").fit(table.where("not held"))
-    margin = vector_to_array("rawPrediction")[1]  # the weighted sum of the trees, as SpanModel.selects adds it up
-    scored = trees.transform(table.where("held")).select(F.round(margin, 3).alias("margin"), "label", "weight")
-    steps = scored.groupBy("margin").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).orderBy(F.desc("margin")).limit(10_000).collect()
+    boosting = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, maxBins=MAX_BINS, seed=1, weightCol="weight")
+    halves = [table.where(F.col("half") == half) for half in (0, 1)]
+    scored = boosting.fit(halves[0]).transform(halves[1]).unionByName(boosting.fit(halves[1]).transform(halves[0]))
+    trees = boosting.fit(table)
+    margin = F.round(vector_to_array("rawPrediction")[1], 3)  # the weighted sum of the trees, as SpanModel.selects adds it up
+    steps = scored.groupBy(margin.alias("margin")).agg(
+        F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).orderBy(F.desc("margin")).collect()
     right = n = 0
     threshold = None
     for step in steps:

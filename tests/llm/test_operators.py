@@ -215,20 +215,18 @@ def test_masking_matches_plain_patterns(spark):
 
 
 def test_span_model_learns_from_all_documents(spark, monkeypatch):
-    class Seen(Exception):
-        pass
-
-    class Trees:
-        def __init__(self, **_):
-            pass
+    seen = []
 
+    class Trees(personal_data.GBTClassifier):
         def fit(self, table):
-            raise Seen(table.agg(F.sum("weight")).first()[0])
+            seen.append(table.agg(F.sum("weight")).first()[0])
+            return super().fit(table)
 
     monkeypatch.setattr(personal_data, "GBTClassifier", Trees)
     # Phone and order numbers made up for the test.
     docs = spark.range(9000).select(F.when(F.col("id") % 2 == 0, F.format_string("phone +49 30 %07d", "id")).otherwise(
         F.format_string("order 12-%07d", "id")).alias("text"))
-    with pytest.raises(Seen) as seen:
-        personal_data.fit_span_model(docs)
-    assert seen.value.args[0] == docs.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(3)) != 0).count()
+    assert personal_data.fit_span_model(docs).trees is not None
+    # Two fits score the half that they have not seen, for the threshold; the trees of the model have seen every document.
+    half = docs.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2)) == 0).count()
+    assert seen == [half, 9000 - half, 9000]
