@@ -47,17 +47,18 @@ def _is_whole(number: Column) -> Column:
 
 def numeric_value(raw: Column, sql_type: str) -> Column:
     """The number that a JSON text holds in the column type, NULL where it does not convert."""
-    is_number = raw.rlike(_NUMBER)
     if sql_type == "double":
-        return F.when(is_number, raw.try_cast("double"))
+        return F.when(raw.rlike(_NUMBER), raw.try_cast("double"))
     if sql_type not in INTEGER_TYPES:
         raise ValueError(f"unsupported numeric type {sql_type!r}")
     # Plain integers convert directly.  So do those written with an exponent, as a double tells numbers of up to 15
-    # digits apart.  Only the others are worth a look at their digits.
+    # digits apart.  Only the others are worth a look at their digits.  A cast that fails costs far more than one that
+    # succeeds, as Spark raises an exception inside it, so texts with an exponent and empty ones are not tried at all.
+    plain = F.when((raw != "") & ~raw.contains("E"), raw.try_cast(sql_type))
     short = F.when(raw.rlike(_SHORT_EXPONENT), raw.try_cast("double"))
     whole = F.when(short == F.floor(short), short.try_cast(sql_type))
-    other = F.when(is_number & _is_whole(raw), raw.try_cast("decimal(38,18)").try_cast(sql_type))
-    return F.coalesce(raw.try_cast(sql_type), whole, other)
+    other = F.when(raw.rlike(_NUMBER) & _is_whole(raw), raw.try_cast("decimal(38,18)").try_cast(sql_type))
+    return F.coalesce(plain, whole, other)
 
 
 def converts(raw: Column, number: Column) -> Column:
@@ -67,7 +68,7 @@ def converts(raw: Column, number: Column) -> Column:
 
 def needs_type(text: Column) -> Column:
     """Whether a text may stand for a number, an object or an array instead of a JSON string."""
-    return text.rlike(r"^[-0-9\[{]")
+    return F.ascii(text).isin([ord(c) for c in "-0123456789[{"])
 
 
 def source_token(source: Column, key: str, text: Column, typed: Column, any_case: bool = False) -> Column:
@@ -81,7 +82,7 @@ def source_token(source: Column, key: str, text: Column, typed: Column, any_case
     kind = F.schema_of_variant(typed)
     pattern = rf'{"(?i)" if any_case else ""}"{re.escape(key)}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
     same = F.filter(F.regexp_extract_all(source, F.lit(pattern), 1), lambda n: n.try_cast("double") == text.try_cast("double"))
-    return F.when(needs_type(text), F.when(kind.startswith("OBJECT"), "{").when(kind.startswith("ARRAY"), "[")
+    return F.when(typed.isNotNull() & needs_type(text), F.when(kind.startswith("OBJECT"), "{").when(kind.startswith("ARRAY"), "[")
                   .when(~kind.isin("STRING", "BOOLEAN", "VOID"), F.coalesce(F.try_element_at(same, F.lit(1)), text)))
 
 
@@ -99,21 +100,24 @@ def over_byte_limit(value: Column, max_bytes: int | None) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Empty or white space only."""
-    return text.rlike(r"^\s*$")
+    return ~text.startswith("{") & text.rlike(r"^\s*$")
 
 
 def is_single_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is exactly one JSON object, with optional white space around it.
 
-    ``parsed`` says whether a value could be read from the start of the text.  Trailing content is caught
-    by counting the values of the text wrapped as an array; a text that closes the array itself gives
-    the same count with a further value behind it.
+    ``parsed`` says whether a value could be read from the start of the text.  Nothing can follow it where the
+    text's first closing brace is its end, as in most lines.  Elsewhere trailing content is caught by counting the
+    values of the text wrapped as an array; a text that closes the array itself gives the same count with a
+    further value behind it.
     """
+    ends_at_brace = text.startswith("{") & (F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1)
+
     def values(end: str) -> Column:
         return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(end))), F.lit(0))
 
-    return (F.coalesce(parsed, F.lit(False)) & text.rlike(r"^\s*\{") & (values("]") == 1)
-            & (~text.contains("]") | (values(",0]") == 2)))
+    one_value = text.rlike(r"^\s*\{") & (values("]") == 1) & (~text.contains("]") | (values(",0]") == 2))
+    return F.coalesce(parsed, F.lit(False)) & (ends_at_brace | one_value)
 
 
 def fence(df):
