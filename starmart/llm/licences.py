@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.licence_texts import TEMPLATES
-from starmart.session import checkpoint_dir
+from starmart.session import written_once
 
 MIN_COSINE = 0.4
 NOTICE = r"(?i)licen[sc]|copyright|spdx|permission is hereby|redistribution"
@@ -48,24 +48,27 @@ def match_notices(notices: DataFrame, templates: Mapping[str, Sequence[str]] = T
 
     ``code`` is the SHA-256 of the notice.  Of licences equally close the last in the alphabet is taken.
     """
+    # Numbers stand for the texts, so that the many rows of terms stay short.
+    numbers = {text: -number for number, text in enumerate(dict.fromkeys(text for texts in templates.values() for text in texts), 1)}
     known = notices.sparkSession.createDataFrame(
-        [(licence, text) for licence, texts in templates.items() for text in texts], "licence string, notice string")
-    known = known.withColumn("code", F.sha2("notice", 256))
-    found = notices.groupBy("notice").agg(F.count(F.lit(1)).alias("n")).withColumn("code", F.sha2("notice", 256))
-    texts = found.select("code", "notice", "n", F.lit(False).alias("known")).union(
-        known.select("code", "notice", F.lit(1), F.lit(True)))
-    counts = (texts.select("code", "n", "known", F.explode(_terms("notice")).alias("term"))
-              .groupBy("code", "known", "term").agg(F.count(F.lit(1)).alias("tf"), F.first("n").alias("n")).checkpoint())
+        [(licence, numbers[text]) for licence, texts in templates.items() for text in texts], "licence string, template long")
+    wordings = notices.sparkSession.createDataFrame([(number, text, 1) for text, number in numbers.items()], "id long, notice string, n long")
+    found = written_once(notices.groupBy("notice").agg(F.count(F.lit(1)).alias("n")).withColumn("id", F.monotonically_increasing_id()))
+    # The texts are dealt out whole, and their terms are counted where they are.
+    texts = found.select("id", "notice", "n").union(wordings).repartition("id")
+    counts = written_once(texts.select("id", "n", F.explode(_terms("notice")).alias("term"))
+                          .groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf"), F.first("n").alias("n")))
     total = notices.count() + known.count()
     idf = counts.groupBy("term").agg((F.log((1 + total) / (1 + F.sum("n"))) + 1).alias("idf"))
-    raw = counts.join(idf, "term").select("code", "known", "term", (F.col("tf") * F.col("idf")).alias("weight")).checkpoint()
-    norms = raw.groupBy("code", "known").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    wanted = (raw.where("known").join(norms.where("known"), "code").join(known, "code")
-              .select("licence", F.col("code").alias("template"), "term", (F.col("weight") / F.col("norm")).alias("other")))
-    cosines = (raw.where("not known").join(wanted, "term").groupBy("code", "licence", "template")
+    raw = written_once(counts.select("id", "term", "tf").join(idf, "term").select("id", "term", (F.col("tf") * F.col("idf")).alias("weight")))
+    norms = raw.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    wanted = (raw.where("id < 0").join(norms.where("id < 0"), "id")
+              .select(F.col("id").alias("template"), "term", (F.col("weight") / F.col("norm")).alias("other")))
+    cosines = (raw.where("id >= 0").join(F.broadcast(wanted), "term").groupBy("id", "template")
                .agg(F.sum(F.col("weight") * F.col("other")).alias("product"))
-               .join(norms.where("not known"), "code")
-               .select("code", "licence", F.round(F.col("product") / F.col("norm"), 9).alias("cosine")).where(F.col("cosine") >= MIN_COSINE))
+               .join(norms.where("id >= 0"), "id").withColumn("cosine", F.round(F.col("product") / F.col("norm"), 9))
+               .where(F.col("cosine") >= MIN_COSINE).join(F.broadcast(known), "template")
+               .join(found.select("id", F.sha2("notice", 256).alias("code")), "id"))
     return cosines.groupBy("code").agg(F.max(F.struct("cosine", "licence")).alias("best")).select("code", "best.licence", "best.cosine")
 
 
@@ -78,9 +81,8 @@ def scan_licences(files: DataFrame, path_column: str = "path", text_column: str
     nothing, and rows with one path share the best notice among them.  An empty table gives an empty one.
     ``templates`` maps the name of each licence to the texts by which it is known.
     """
-    checkpoint_dir(files.sparkSession)
     paths = files.select(F.col(path_column).alias("path"))
-    notices = files.select(F.col(path_column).alias("path"), F.explode(_notices(F.col(path_column), F.col(text_column))).alias("notice")).checkpoint()
+    notices = written_once(files.select(F.col(path_column).alias("path"), F.explode(_notices(F.col(path_column), F.col(text_column))).alias("notice")))
     own = (notices.select("path", F.sha2("notice", 256).alias("code")).join(match_notices(notices.select("notice"), templates), "code")
            .where("path is not null").groupBy("path").agg(F.max(F.struct("cosine", "licence")).alias("own")))
     folder = F.regexp_extract("path", "^(.*)/[^/]*$", 1)

@@ -3,6 +3,7 @@
 import hashlib
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -190,6 +191,20 @@ def test_licences_are_told_apart_by_whole_texts_and_headers(spark):
     assert licences.scan_licences(table.where("false")).count() == 0
 
 
+def test_licence_scan_writes_little_more_than_the_texts(spark, scratch_dir):
+    # Made-up licence files of many different words each.
+    rows = [(f"{i}/LICENSE", "Released under the MIT License. " + " ".join(f"word{(i * 37 + j) % 5000}" for j in range(400))) for i in range(200)]
+    files = spark.createDataFrame(rows, "path string, text string")
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(scratch_dir)
+    try:
+        assert licences.scan_licences(files).count() == len(rows)
+    finally:
+        spark.sparkContext.setCheckpointDir(before)
+    written = sum(path.stat().st_size for path in Path(scratch_dir).rglob("*") if path.is_file())
+    assert written < 2 * sum(len(text) for _, text in rows)
+
+
 def test_toxic_pairs_of_ordinary_words_are_found(spark):
     # Made-up texts: both classes hold the same words, toxic ones hold two of them side by side.
     rows = []
