@@ -109,22 +109,38 @@ class Warehouse:
         return self.table(name)
 
     def rewrite(self, name: str, df: DataFrame, **layout) -> DataFrame:
-        """Overwrite the files of a table by ``df``, so that no row left out of ``df`` stays in them.
+        """Put ``df`` in the place of a table and empty the table's old files, so that no row left out of ``df`` stays in them.
 
-        ``df`` may read the table: its rows are first written to a table of their own, from which ``finish_rewrite``
-        can complete the work if this run stops.  Readers should wait, as the overwrite is not atomic.
+        ``df`` may read the table.  It is written once, and ``finish_rewrite`` can complete the work if this run stops.
+        Readers should wait, as the change is not atomic.
         """
+        buckets = self._bucket_count(name)
+        if buckets is None:  # the table keeps the kind of layout that it has
+            layout = {k: v for k, v in layout.items() if k not in ("bucket_by", "sort_by")}
+        elif "bucket_by" in layout:
+            layout["buckets"] = buckets
         self.replace(self._kept(name), df, **layout)
         return self.finish_rewrite(name)
 
     def finish_rewrite(self, name: str) -> DataFrame | None:
-        """Overwrite a table by the rows that ``rewrite`` has set aside for it, if there are any."""
-        if not self.exists(self._kept(name)):
-            return None
-        self.table(self._kept(name)).write.insertInto(self.qualified(name), overwrite=True)
-        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
-        self.drop(self._kept(name))
-        return self.table(name)
+        """Complete a ``rewrite`` whose rows are written, if there is one."""
+        kept, old = self._kept(name), f"{name}__old"
+        if self.exists(old) and self.exists(name):
+            self._clear(old)
+        if self.exists(kept):
+            if self.exists(name):
+                self._rename(name, old)
+            self._rename(kept, name)
+            self._clear(old)
+        return self.table(name) if self.exists(name) else None
+
+    def _clear(self, name: str) -> None:
+        """Overwrite the files of a table by an empty one, and forget it."""
+        self.spark.createDataFrame([], self.table(name).schema).write.insertInto(self.qualified(name), overwrite=True)
+        self.drop(name)
+
+    def _rename(self, name: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
 
     def _kept(self, name: str) -> str:
         return f"{name}__kept"
