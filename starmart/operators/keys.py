@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 from starmart.session import checkpoint_dir, shuffle_partitions
 
 ROW_TAG = "__row_tag"
-_PART = "__row_part"
-_FIRST = "__row_first"
-_BASE = "__row_base"
 
 
 def with_dense_index(
@@ -56,17 +53,32 @@ def with_row_tags(ranges: DataFrame, order: Sequence[str | Column]) -> DataFrame
     return ranges.sortWithinPartitions(*order).withColumn(ROW_TAG, F.monotonically_increasing_id())
 
 
+def tag_ranges(tagged: DataFrame) -> DataFrame:
+    """Per partition of written rows with tags: ``id_range``, the ``shift`` from tag to dense index, and the index after its last row.
+
+    The tags of a partition must have no gaps.  There is one row per partition, however many rows were tagged.
+    """
+    counts = tagged.groupBy(_range_of(F.col(ROW_TAG)).alias("id_range")).agg(F.count(F.lit(1)).alias("__n"), F.min(ROW_TAG).alias("__first"))
+    through = F.sum("__n").over(Window.orderBy("id_range").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return counts.select("id_range", (through - F.col("__n") - F.col("__first")).alias("shift"), through.alias("next_index"))
+
+
+def index_by_range(tagged: DataFrame, ranges: DataFrame, columns: Sequence[str], name: str, start: int | Column = 0,
+                   keys: Sequence[str] = ()) -> DataFrame:
+    """``columns`` of rows with tags, and the dense index that their ``tag_ranges`` give them.
+
+    ``keys`` names columns that tell several written sets of rows apart, in the rows and in the ranges.
+    """
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    rows = tagged.withColumn("id_range", _range_of(F.col(ROW_TAG)))
+    joined = rows.join(F.broadcast(ranges.select(*keys, "id_range", "shift")), [*keys, "id_range"])
+    return joined.select((start_col + F.col(ROW_TAG) + F.col("shift")).cast("bigint").alias(name), *[F.col(c) for c in columns])
+
+
 def index_tagged(tagged: DataFrame, columns: Sequence[str], name: str, start: int | Column = 0) -> DataFrame:
     """``columns`` of written rows with tags, and their dense index; the tags of a partition must have no gaps."""
-    part = F.shiftright(F.col(ROW_TAG), 33)
-    counts = tagged.groupBy(part.alias(_PART)).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(ROW_TAG).alias(_FIRST)
-    )
-    running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        _PART, _FIRST, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias(_BASE)
-    )
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    joined = tagged.join(F.broadcast(offsets), part == F.col(_PART))
-    index = (start_col + F.col(_BASE) + F.col(ROW_TAG) - F.col(_FIRST)).cast("bigint")
-    return joined.select(index.alias(name), *[F.col(c) for c in columns])
+    return index_by_range(tagged, tag_ranges(tagged), columns, name, start)
+
+
+def _range_of(tag: Column) -> Column:
+    return F.shiftright(tag, 33)

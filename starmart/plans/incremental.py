@@ -7,6 +7,8 @@ State lives in the warehouse next to the tables:
   manifest rows are written last and are the commit point.  Rows of a batch whose manifest rows
   are missing (a run stopped before committing) are ignored by every reader and the files are
   loaded again by the next run.
+* ``parsed_log_lines`` and ``event_id_ranges`` - the lines as they were parsed, written once, and the
+  few rows per batch that number its staged events.  ``staging_events_table`` is a view over both.
 * ``loaded_song_files`` - the same for the catalog, where song files arrive in batches too.
 * ``current_users`` carries the last batch it merged, written in the same atomic table replacement
   as its rows, so a repeated merge of the same batches is a no-op.
@@ -27,10 +29,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.keys import ROW_TAG
 from starmart.plans import inputs
 from starmart.plans.star import build_songplays
-from starmart.session import written_once
-from starmart.sources.event_log import LOAD_ORDER, number_staged, parse_in_load_order, rejected
+from starmart.sources.event_log import LOAD_ORDER, STAGED, id_ranges, parse_in_load_order, rejected
 from starmart.sources.song_files import stage_songs
 from starmart.sources.warehouse import Warehouse
 from starmart.spec import STAGING_EVENTS
@@ -38,6 +40,8 @@ from starmart.spec import STAGING_EVENTS
 DEFAULT_CUT = "2026-04-01 00:00:00"
 MANIFEST = "loaded_log_files"
 STAGING = "staging_events_table"
+LINES = "parsed_log_lines"
+ID_RANGES = "event_id_ranges"
 REJECTS = "event_log_rejects"
 SONG_MANIFEST = "loaded_song_files"
 SONG_STAGING = "staging_songs_table"
@@ -65,6 +69,24 @@ def visible_staging(wh: Warehouse) -> DataFrame | None:
     return wh.table(STAGING).join(batches, "load_batch", "left_semi")
 
 
+def _next_id(wh: Warehouse) -> int:
+    """The event id after the largest one of committed batches."""
+    batches = committed_batches(wh)
+    if batches is None:
+        return 0
+    return wh.table(ID_RANGES).join(batches, "load_batch", "left_semi").agg(F.max("next_id")).first()[0] or 0
+
+
+def _create_staging_view(wh: Warehouse) -> None:
+    columns = ", ".join(f"l.{name}" for name in (*STAGING_EVENTS.names[1:], *LOAD_ORDER, "load_batch"))
+    wh.spark.sql(f"""
+        CREATE OR REPLACE VIEW {wh.qualified(STAGING)} AS
+        SELECT /*+ BROADCAST(r) */ l.{ROW_TAG} + r.shift AS event_id, {columns}
+        FROM {wh.qualified(LINES)} l
+        JOIN {wh.qualified(ID_RANGES)} r ON l.load_batch = r.load_batch AND shiftright(l.{ROW_TAG}, 33) = r.id_range
+        WHERE l.load_status = '{STAGED}'""")
+
+
 def load_new_log_files(spark: SparkSession, source_dir: str, wh: Warehouse,
                        landed_before: str | None = None) -> str | None:
     """Stage the log files not yet in the manifest (optionally only those landed before a cut).
@@ -80,15 +102,11 @@ def load_new_log_files(spark: SparkSession, source_dir: str, wh: Warehouse,
     new_files = log.select("file_path").distinct()
     if new_files.isEmpty():
         return None
-    current = visible_staging(wh)
-    first_id = 0
-    if current is not None:
-        top = current.agg(F.max("event_id")).first()[0]
-        first_id = 0 if top is None else top + 1
+    first_id = _next_id(wh)
     batch = _new_batch(wh, MANIFEST)
-    parsed = written_once(parse_in_load_order(log, paths))
-    wh.append(STAGING, number_staged(parsed, first_id).select(*STAGING_EVENTS.names, *LOAD_ORDER,
-                                                              F.lit(batch).alias("load_batch")))
+    parsed = wh.add_files(LINES, parse_in_load_order(log, paths).withColumn("load_batch", F.lit(batch)))
+    wh.append(ID_RANGES, id_ranges(parsed, first_id).withColumn("load_batch", F.lit(batch)))
+    _create_staging_view(wh)
     wh.append(REJECTS, rejected(parsed).withColumn("load_batch", F.lit(batch)))
     wh.append(MANIFEST, new_files.select("file_path", F.lit(batch).alias("load_batch")))
     return batch

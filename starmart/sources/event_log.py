@@ -33,7 +33,7 @@ from starmart.functions.convert import (
     STRICT_JSON, converts, fence, is_blank, is_single_json_object, needs_type, numeric_value, over_byte_limit, source_token,
     to_string,
 )
-from starmart.operators.keys import index_tagged, with_row_tags
+from starmart.operators.keys import index_by_range, index_tagged, tag_ranges, with_row_tags
 from starmart.session import shuffle_partitions, written_once
 from starmart.spec import STAGING_EVENTS, TableSpec
 
@@ -194,6 +194,21 @@ def number_staged(parsed: DataFrame, first_id: int = 0) -> DataFrame:
     return index_tagged(parsed.where(F.col("load_status") == STAGED), [*SOURCE_COLUMNS, *STAGING_EVENTS.names[1:]], "event_id", first_id)
 
 
+def id_ranges(parsed: DataFrame, first_id: int = 0) -> DataFrame:
+    """What turns the tags of the written lines of ``parse_in_load_order`` into event ids: one row per range of the load order.
+
+    Kept next to the lines, these few rows number the events whenever they are read, so the lines need not be written again.
+    """
+    return tag_ranges(parsed.where(F.col("load_status") == STAGED)).select(
+        "id_range", (F.col("shift") + first_id).alias("shift"), (F.col("next_index") + first_id).alias("next_id"))
+
+
+def events_by_range(parsed: DataFrame, ranges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Staged events of written lines, numbered by their ``id_ranges``; ``keys`` tells several sets of lines apart."""
+    return index_by_range(parsed.where(F.col("load_status") == STAGED), ranges, [*STAGING_EVENTS.names[1:], *LOAD_ORDER],
+                          "event_id", keys=keys)
+
+
 def rejected(parsed: DataFrame) -> DataFrame:
     """One row per refused non-blank line, with the reason."""
     return parsed.where(~F.col("load_status").isin(STAGED, BLANK)).select("file_path", "line_no", F.col("load_status").alias("reason"))

@@ -108,6 +108,21 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         return self.table(name)
 
+    def add_files(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` into new files of a table that only ever grows, and return these rows alone, read back.
+
+        The table is created if it does not exist.  A write that stops part-way adds nothing.
+        """
+        location = self._new_location(name)
+        df.write.parquet(location)
+        rows = self.spark.read.parquet(location)
+        if self.exists(name):
+            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        else:
+            self.spark.catalog.createTable(f"{self.database}.{name}", path=posixpath.dirname(location), source="parquet",
+                                           schema=rows.schema, recursiveFileLookup="true")
+        return rows
+
     def rewrite(self, name: str, df: DataFrame, **layout) -> DataFrame:
         """Put ``df`` in the place of a table and empty the table's old files, so that no row left out of ``df`` stays in them.
 

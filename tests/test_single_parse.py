@@ -2,6 +2,7 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import incremental
@@ -49,6 +50,27 @@ def test_incremental_load_writes_lines_parsed_before(spark, scratch_dir, monkeyp
     assert incremental.visible_staging(wh).agg(F.count("*"), F.max("event_id")).first()[:] == (66, 65)
 
 
+def test_loaded_events_are_numbered_where_they_are_stored(spark, scratch_dir, monkeypatch):
+    """A load stores every event once and appends only small tables; one that stops before its last step leaves no gap in the ids."""
+    log_of(spark).write.parquet(f"{scratch_dir}/listen_log.parquet")
+    spark.createDataFrame(list(enumerate(PATHS, 1)), "position int, json_path string").write.parquet(f"{scratch_dir}/log_json_paths.parquet")
+    wh, append, columns = Warehouse(spark, "numbered_in_place"), Warehouse.append, []
+
+    def stop_at_manifest(self, name, df):
+        columns.extend(df.columns)
+        if name == incremental.MANIFEST:
+            raise InterruptedError
+        return append(self, name, df)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "append", stop_at_manifest)
+        incremental.load_new_log_files(spark, scratch_dir, wh)
+    assert "userAgent" not in columns
+    assert incremental.load_new_log_files(spark, scratch_dir, wh)
+    events = incremental.visible_staging(wh).orderBy("event_id").select("event_id", "ts").collect()
+    assert [tuple(e) for e in events] == list(enumerate(i for i in range(100) if i % 3))
+
+
 def test_stream_batch_writes_lines_parsed_before(spark, scratch_dir, monkeypatch):
     plans = recorded(monkeypatch, LogBatchWriter, "_write", 0)
     LogBatchWriter(PATHS, scratch_dir)(log_of(spark), 0)
