@@ -7,8 +7,9 @@ before: together with the stream checkpoint this gives exactly-once results.
 
 Per micro-batch:
 
-* ``staged``   - staged events; event ids continue after the largest id of earlier batches, in
-  (landed_at, file_path, line_no) order;
+* ``lines``    - the lines as they were parsed, written once;
+* ``ids``      - a few rows that number the staged events among them; event ids continue after the
+  largest id of earlier batches, in (landed_at, file_path, line_no) order;
 * ``rejects``  - quarantined lines with their reason;
 * ``songplays`` - the batch's events matched to the staged catalog (fixed while streaming);
 * ``hourly``   - plays per (UTC hour of ts, userId) of the batch; the hourly result sums them, so a
@@ -30,12 +31,11 @@ from pyspark.sql import functions as F
 from starmart.functions.temporal import epoch_ms_to_timestamp
 from starmart.plans.activity import active_stretches, as_sessions, merge_spans
 from starmart.plans.star import build_songplays
-from starmart.session import written_once
-from starmart.sources.event_log import LOAD_ORDER, number_staged, parse_in_load_order, rejected
+from starmart.sources.event_log import events_by_range, id_ranges, parse_in_load_order, rejected
 from starmart.spec import STAGING_EVENTS
 
 LOG_SCHEMA = "file_path string, line_no int, landed_at timestamp, line string"
-OUTPUTS = ("staged", "rejects", "songplays", "hourly", "sessions")
+OUTPUTS = ("lines", "ids", "rejects", "songplays", "hourly", "sessions")
 
 
 def _out(out_dir: str, name: str) -> str:
@@ -63,23 +63,23 @@ class LogBatchWriter:
         self.sessions = sessions
         self.hourly = hourly
 
+    def _path(self, name: str, batch_id: int) -> str:
+        return posixpath.join(_out(self.out_dir, name), f"batch_id={batch_id}")
+
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        path = posixpath.join(_out(self.out_dir, name), f"batch_id={batch_id}")
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(self._path(name, batch_id))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prior = _read_batches(spark, self.out_dir, "staged")
+        prior = _read_batches(spark, self.out_dir, "ids")
         first_id = 0
         if prior is not None:
-            top = prior.where(F.col("batch_id") < batch_id).agg(F.max("event_id")).first()[0]
-            first_id = 0 if top is None else top + 1
-        parsed = written_once(parse_in_load_order(batch, self.json_paths))
-        events = number_staged(parsed, first_id).select("event_id", *LOAD_ORDER, *STAGING_EVENTS.names[1:])
-        self._write(events, "staged", batch_id)
+            first_id = prior.where(F.col("batch_id") < batch_id).agg(F.max("next_id")).first()[0] or 0
+        parse_in_load_order(batch, self.json_paths).write.mode("overwrite").parquet(self._path("lines", batch_id))
+        parsed = spark.read.parquet(self._path("lines", batch_id))
+        self._write(id_ranges(parsed, first_id), "ids", batch_id)
         self._write(rejected(parsed), "rejects", batch_id)
-        written = spark.read.parquet(
-            posixpath.join(_out(self.out_dir, "staged"), f"batch_id={batch_id}"))
+        written = events_by_range(parsed, spark.read.parquet(self._path("ids", batch_id)))
         if self.songs is not None:
             self._write(build_songplays(written, self.songs), "songplays", batch_id)
         if self.hourly:
@@ -120,7 +120,8 @@ def start_log_stream(spark: SparkSession, landing_dir: str, json_paths: Sequence
 
 
 def staged_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(_out(out_dir, "staged")).select(*STAGING_EVENTS.names)
+    lines, ids = (spark.read.parquet(_out(out_dir, name)) for name in ("lines", "ids"))
+    return events_by_range(lines, ids, keys=["batch_id"]).select(*STAGING_EVENTS.names)
 
 
 def streamed_songplays(spark: SparkSession, out_dir: str) -> DataFrame:

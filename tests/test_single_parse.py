@@ -9,7 +9,7 @@ from starmart.plans import incremental
 from starmart.sources.event_log import number_staged, parse_in_load_order, rejected
 from starmart.sources.warehouse import Warehouse
 from starmart.spec import STAGING_EVENTS
-from starmart.streaming.log_stream import LOG_SCHEMA, LogBatchWriter
+from starmart.streaming.log_stream import LOG_SCHEMA, LogBatchWriter, staged_events
 
 PATHS = [f"$['{name}']" for name in STAGING_EVENTS.names[1:]]
 
@@ -75,3 +75,13 @@ def test_stream_batch_writes_lines_parsed_before(spark, scratch_dir, monkeypatch
     plans = recorded(monkeypatch, LogBatchWriter, "_write", 0)
     LogBatchWriter(PATHS, scratch_dir)(log_of(spark), 0)
     assert len(plans) == 2 and not any("from_json" in plan for plan in plans)
+
+
+def test_stream_numbers_events_where_they_are_stored(spark, scratch_dir, monkeypatch):
+    columns, write = [], LogBatchWriter._write
+    monkeypatch.setattr(LogBatchWriter, "_write", lambda self, df, *args: (columns.extend(df.columns), write(self, df, *args)))
+    for batch_id in range(2):
+        LogBatchWriter(PATHS, scratch_dir)(log_of(spark), batch_id)
+    assert "userAgent" not in columns
+    events = staged_events(spark, scratch_dir).orderBy("event_id").select("event_id", "ts").collect()
+    assert [tuple(e) for e in events] == list(enumerate([i for i in range(100) if i % 3] * 2))
